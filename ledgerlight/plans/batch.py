@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.decode import ACCOUNT_FIELDS, TRANSACTION_FIELDS
+from ledgerlight.functions.scoring import rules_from_rows
+from ledgerlight.operators import arrival, checks, metrics, reports, versions
 from ledgerlight.operators import attribution as attr
-from ledgerlight.operators import versions
 from ledgerlight.plans.inputs import Inputs
+from ledgerlight.sources.topics import ACCOUNTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records
 
 DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTION_FIELDS, "status"]
 DECODED_ACCT_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *ACCOUNT_FIELDS, "status"]
@@ -53,3 +55,310 @@ def enrich_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_to_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribution rows in the database table's column order and types."""
     return attr.conform_to_sink(attribution_batch(spark, tables_dir))
+
+
+# --- quarantine and bulk checks -------------------------------------------------
+
+def _both_decoded(inp: Inputs) -> DataFrame:
+    cols = ["topic", "msg_partition", "msg_offset", "ingest_time", "value", "status"]
+    return inp.transactions.select(*cols).unionByName(inp.accounts.select(*cols))
+
+
+def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of either topic that cannot be decoded into a valid row, with the reason."""
+    return checks.quarantine(_both_decoded(Inputs(spark, tables_dir)))
+
+
+def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded records missing a value the stored tables require."""
+    inp = Inputs(spark, tables_dir)
+    return checks.check_not_null(inp.transactions, checks.TRANSACTION_REQUIRED).unionByName(
+        checks.check_not_null(inp.accounts, checks.ACCOUNT_REQUIRED)
+    )
+
+
+def check_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys in more than one record of a topic, with the number of distinct payloads."""
+    inp = Inputs(spark, tables_dir)
+    return checks.duplicate_keys(inp.transactions, "transaction_id", TRANSACTIONS_TOPIC).unionByName(
+        checks.duplicate_keys(inp.accounts, "account_id", ACCOUNTS_TOPIC)
+    )
+
+
+def check_orphan_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose account is missing from the topic or the stored table."""
+    inp = Inputs(spark, tables_dir)
+    return checks.orphan_accounts(
+        versions.latest_transaction_versions(inp.transactions),
+        versions.latest_account_versions(inp.accounts),
+        inp.account_rows,
+    )
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded values the database column types would refuse."""
+    inp = Inputs(spark, tables_dir)
+    return checks.check_domains(inp.transactions, "transactions").unionByName(
+        checks.check_domains(inp.accounts, "accounts")
+    )
+
+
+def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report counting every kind of fault found by decoding and the bulk checks."""
+    inp = Inputs(spark, tables_dir)
+    decode = (
+        checks.quarantine(_both_decoded(inp))
+        .groupBy("topic", F.col("reason").alias("detail"))
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("check", F.lit("decode"))
+    )
+    required = (
+        check_required_fields(spark, tables_dir)
+        .groupBy("topic", F.col("column_name").alias("detail"))
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("check", F.lit("required"))
+    )
+    duplicate = (
+        check_duplicate_keys(spark, tables_dir)
+        .groupBy("topic", F.when(F.col("distinct_payloads") > 1, "changed").otherwise("resend").alias("detail"))
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("check", F.lit("duplicate"))
+    )
+    orphans = check_orphan_accounts(spark, tables_dir)
+    orphan = orphans.agg(
+        F.count(F.when(~F.col("in_topic"), 1)).alias("topic_count"),
+        F.count(F.when(~F.col("in_table"), 1)).alias("table_count"),
+    ).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("topic").alias("detail"), F.col("topic_count").alias("violations")),
+                F.struct(F.lit("table").alias("detail"), F.col("table_count").alias("violations")),
+            )
+        ).alias("_o")
+    ).select(
+        F.lit(TRANSACTIONS_TOPIC).alias("topic"), "_o.detail", "_o.violations", F.lit("orphan").alias("check")
+    )
+    domain = (
+        check_domains(spark, tables_dir)
+        .groupBy("topic", F.concat_ws(":", "column_name", "rule").alias("detail"))
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("check", F.lit("domain"))
+    )
+    parts = [decode, required, duplicate, orphan, domain]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return report.filter(F.col("violations") > 0).select("topic", "check", "detail", "violations")
+
+
+def reconcile_accounts_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the accounts topic and the stored accounts table disagree."""
+    inp = Inputs(spark, tables_dir)
+    return checks.reconcile(versions.latest_account_versions(inp.accounts), inp.account_rows)
+
+
+def load_accounts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts table as loaded from the topic: latest valid record per account."""
+    table, _ = checks.load_accounts(Inputs(spark, tables_dir).accounts)
+    return table
+
+
+def load_transactions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions table as loaded from the topic, after the accounts table."""
+    inp = Inputs(spark, tables_dir)
+    accounts, _ = checks.load_accounts(inp.accounts)
+    table, _ = checks.load_transactions(versions.latest_transaction_versions(inp.transactions), accounts)
+    return table
+
+
+# --- histories and arrival ------------------------------------------------------
+
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every account version on the accounts topic."""
+    return versions.account_history(Inputs(spark, tables_dir).accounts)
+
+
+def transaction_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence of statuses each transaction went through."""
+    return versions.transaction_status_history(Inputs(spark, tables_dir).transactions)
+
+
+def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each status change happens across resent records."""
+    return reports.status_transition_counts(transaction_status_history(spark, tables_dir))
+
+
+def late_account_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose account arrived after them, and how long each waited."""
+    inp = Inputs(spark, tables_dir)
+    return reports.late_account_repairs(versions.ok_records(inp.transactions), versions.ok_records(inp.accounts))
+
+
+def late_transactions(spark: SparkSession, tables_dir: str, delay_seconds: int = 15) -> DataFrame:
+    """Records 15 s or more behind the greatest event time already seen."""
+    inp = Inputs(spark, tables_dir)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return arrival.late_records(versions.ok_records(inp.transactions), delay_seconds, slices)
+
+
+def delivery_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each topic is redelivered."""
+    inp = Inputs(spark, tables_dir)
+    return arrival.redelivery(inp.txn_log, inp.transactions, "transaction_id", TRANSACTIONS_TOPIC).unionByName(
+        arrival.redelivery(inp.account_log, inp.accounts, "account_id", ACCOUNTS_TOPIC)
+    )
+
+
+def partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, bytes, offsets and time range per topic partition."""
+    inp = Inputs(spark, tables_dir)
+    log = inp.txn_log.unionByName(inp.account_log)
+    return metrics.partition_profile(log, distinct_records(inp.txn_log).unionByName(distinct_records(inp.account_log)))
+
+
+# --- scoring ----------------------------------------------------------------------
+
+def _latest_txns(inp: Inputs) -> DataFrame:
+    return versions.latest_transaction_versions(inp.transactions)
+
+
+def score_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of each default rule and the capped score for every latest transaction."""
+    return reports.score_breakdown(_latest_txns(Inputs(spark, tables_dir)))
+
+
+def score_with_cap(spark: SparkSession, tables_dir: str, cap: int = 100) -> DataFrame:
+    """Uncapped and capped score under a configurable cap."""
+    return reports.score_with_cap(_latest_txns(Inputs(spark, tables_dir)), cap)
+
+
+def score_with_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score with the active rules of the rule table.
+
+    The rule table is configuration (a handful of rows), read once on the driver and
+    turned into column expressions, so scoring stays one projection.
+    """
+    inp = Inputs(spark, tables_dir)
+    rules = rules_from_rows(inp.score_rules.filter("active").collect())
+    return reports.score_with_rules(_latest_txns(inp), rules)
+
+
+def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each rule fires, per day of event time."""
+    return reports.rule_hit_counts(_latest_txns(Inputs(spark, tables_dir)))
+
+
+# --- reports over the attribution result --------------------------------------------
+
+def risk_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched transactions at each risk score, by currency."""
+    return reports.risk_score_distribution(attribution_batch(spark, tables_dir))
+
+
+def account_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity, amounts and risk per account."""
+    inp = Inputs(spark, tables_dir)
+    return reports.account_risk_summary(
+        attr.attribution(inp.transactions, inp.accounts), versions.latest_account_versions(inp.accounts)
+    )
+
+
+def top_accounts_by_volume(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k busiest accounts by number of transactions."""
+    inp = Inputs(spark, tables_dir)
+    return reports.top_accounts_by_volume(
+        attr.attribution(inp.transactions, inp.accounts), versions.latest_account_versions(inp.accounts), k
+    )
+
+
+def daily_volume_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count and value per currency, type and status."""
+    return reports.daily_volume_by_currency(_latest_txns(Inputs(spark, tables_dir)))
+
+
+def approx_active_accounts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct accounts transacting each day."""
+    return reports.approx_active_accounts_per_day(_latest_txns(Inputs(spark, tables_dir)))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount percentiles per currency and type."""
+    return reports.approx_amount_quantiles(_latest_txns(Inputs(spark, tables_dir)))
+
+
+def account_type_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk by the owner's account type, unmatched transactions included."""
+    inp = Inputs(spark, tables_dir)
+    return reports.account_type_risk_mix(attr.attribution_with_account(inp.transactions, inp.accounts))
+
+
+def pending_backlog(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Transactions still Pending, with their age at ``as_of`` (default: the last arrival)."""
+    inp = Inputs(spark, tables_dir)
+    moment = inp.txn_log.select(F.max("ingest_time")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    return reports.pending_backlog(_latest_txns(inp), moment)
+
+
+def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows still without an account name, and why."""
+    inp = Inputs(spark, tables_dir)
+    return reports.unmatched_transactions(
+        attr.attribution(inp.transactions, inp.accounts), versions.latest_account_versions(inp.accounts)
+    )
+
+
+def latest_transactions(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n newest enriched transactions by event time."""
+    return reports.latest_transactions(attribution_batch(spark, tables_dir), n)
+
+
+def name_normalised_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose names are not in normal form, and how many result rows carry them."""
+    inp = Inputs(spark, tables_dir)
+    return reports.name_normalised_matching(
+        versions.latest_account_versions(inp.accounts), attr.attribution(inp.transactions, inp.accounts)
+    )
+
+
+# --- monitoring -------------------------------------------------------------------
+
+def bytes_consumed_running(spark: SparkSession, tables_dir: str, every: str = "1 minute") -> DataFrame:
+    """Running total of payload bytes read from each topic, per minute of broker time."""
+    inp = Inputs(spark, tables_dir)
+    records = distinct_records(inp.txn_log).unionByName(distinct_records(inp.account_log))
+    return metrics.bytes_consumed_running(records, every)
+
+
+def event_time_lag(spark: SparkSession, tables_dir: str, every: str = "1 minute") -> DataFrame:
+    """How far arrival trails the event time, per minute of broker time."""
+    return metrics.event_time_lag(versions.ok_records(Inputs(spark, tables_dir).transactions), every)
+
+
+def stage_throughput(spark: SparkSession, tables_dir: str, every: str = "1 minute") -> DataFrame:
+    """Bytes in and out per second of each task, per minute."""
+    return metrics.stage_throughput(Inputs(spark, tables_dir).metric_samples, every)
+
+
+def counter_rate(spark: SparkSession, tables_dir: str, over_seconds: int = 300) -> DataFrame:
+    """Per-second growth of every counter over a trailing window, robust to resets."""
+    return metrics.counter_rate(Inputs(spark, tables_dir).metric_samples, over_seconds)
+
+
+def gc_overhead(spark: SparkSession, tables_dir: str, over_seconds: int = 300) -> DataFrame:
+    """Share of time each host spends in garbage collection."""
+    return metrics.gc_overhead(Inputs(spark, tables_dir).metric_samples, over_seconds)
+
+
+def series_summary(spark: SparkSession, tables_dir: str, metric: str | None = None, start=None, end=None) -> DataFrame:
+    """Minimum, maximum, mean and current value of every series."""
+    return metrics.series_summary(Inputs(spark, tables_dir).metric_samples, metric, start, end)
+
+
+def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point where a counter or uptime series falls back."""
+    return metrics.counter_resets(Inputs(spark, tables_dir).metric_samples)
+
+
+def scrape_gaps(spark: SparkSession, tables_dir: str, max_gap_seconds: float = 10.0) -> DataFrame:
+    """Stretches where a series was not scraped for longer than two intervals."""
+    return metrics.scrape_gaps(Inputs(spark, tables_dir).metric_samples, max_gap_seconds)
