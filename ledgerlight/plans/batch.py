@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight import session
 from ledgerlight.functions.decode import ACCOUNT_FIELDS, TRANSACTION_FIELDS
 from ledgerlight.functions.scoring import rules_from_rows
-from ledgerlight.operators import arrival, checks, metrics, reports, versions
+from ledgerlight.operators import arrival, changes, checks, dashboard, metrics, reports, versions
 from ledgerlight.operators import attribution as attr
 from ledgerlight.plans.inputs import Inputs
+from ledgerlight.sinks import messages
 from ledgerlight.sources.topics import ACCOUNTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records
 
 DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTION_FIELDS, "status"]
@@ -362,3 +364,38 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scrape_gaps(spark: SparkSession, tables_dir: str, max_gap_seconds: float = 10.0) -> DataFrame:
     """Stretches where a series was not scraped for longer than two intervals."""
     return metrics.scrape_gaps(Inputs(spark, tables_dir).metric_samples, max_gap_seconds)
+
+
+# --- change history, messages and the dashboard -------------------------------------
+
+def attribution_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revisions each result row goes through as records of both topics arrive."""
+    inp = Inputs(spark, tables_dir)
+    return changes.attribution_changes(versions.ok_records(inp.transactions), versions.ok_records(inp.accounts))
+
+
+def publish_accounts(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Encode stored accounts as accounts-topic messages, write them, and read them back."""
+    inp = Inputs(spark, tables_dir)
+    folder = destination or f"{session.run_folder(spark, 'publish-accounts')}/messages"
+    messages.publish(messages.account_messages(inp.account_rows), folder, ACCOUNTS_TOPIC)
+    return messages.read_published(spark, folder, "account_id")
+
+
+def republish_clean_transactions(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Re-emit the latest valid version of every transaction as canonical messages."""
+    inp = Inputs(spark, tables_dir)
+    folder = destination or f"{session.run_folder(spark, 'republish-transactions')}/messages"
+    messages.publish(messages.transaction_messages(_latest_txns(inp)), folder, TRANSACTIONS_TOPIC)
+    return messages.read_published(spark, folder, "transaction_id")
+
+
+def monitoring_dashboard(spark: SparkSession, tables_dir: str, every: str = "1 minute") -> DataFrame:
+    """All dashboard panels over one time axis, as (panel, series, window_start, value)."""
+    inp = Inputs(spark, tables_dir)
+    return dashboard.panels(
+        inp.metric_samples,
+        distinct_records(inp.txn_log).unionByName(distinct_records(inp.account_log)),
+        versions.ok_records(inp.transactions),
+        every,
+    )
