@@ -45,15 +45,17 @@ FINAL_SCORES = {"t1": 0, "t2": 50, "t3": 25, "t4": 0, "t5": 45, "t6": 30, "t7":
 
 
 def batch_rows(batch: int):
-    """(txn rows, account rows) of one batch; arrival order is the sequence number."""
+    """(txn rows, account rows) of one batch. Broker times follow the batches; within a
+    batch, the i-th account record lands one second after the i-th transaction record."""
     seq_t = sum(len(b) for b in TXN_BATCHES[:batch])
     seq_a = sum(len(b) for b in ACCOUNT_BATCHES[:batch])
+    start = T0 + timedelta(seconds=100 * batch)
     txns = [
-        ("bank_transactions", 0, seq_t + i, T0 + timedelta(seconds=10 * (seq_t + i)), payload(p))
+        ("bank_transactions", 0, seq_t + i, start + timedelta(seconds=10 * i), payload(p))
         for i, p in enumerate(TXN_BATCHES[batch])
     ]
     accts = [
-        ("accounts", 0, seq_a + i, T0 + timedelta(seconds=10 * (seq_a + i) + 1), payload(p))
+        ("accounts", 0, seq_a + i, start + timedelta(seconds=10 * i + 1), payload(p))
         for i, p in enumerate(ACCOUNT_BATCHES[batch])
     ]
     return txns, accts
