@@ -73,6 +73,16 @@ def to_event_time(text: Column) -> Column:
     return F.when(well_formed, exact)
 
 
+def _parsed_once(records: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Attach the parsed payload as a column that is computed exactly once per row.
+
+    A one-element ``explode`` is a generator, which the optimizer does not inline
+    into later filters and projections; without it, a filter on the status would be
+    pushed below the projection and re-parse the JSON for every field it reads.
+    """
+    return records.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def _status(value: Column, parsed: Column, bad: Column, missing: Column) -> Column:
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
@@ -106,7 +116,7 @@ def decode_transaction_columns(records: DataFrame) -> DataFrame:
         occurred.alias("datetime_occured"),
     ]
     return (
-        records.withColumn(j, parsed)
+        _parsed_once(records, parsed, j)
         .select(
             "topic",
             "msg_partition",
@@ -138,7 +148,7 @@ def decode_account_columns(records: DataFrame) -> DataFrame:
         balance.alias("balance"),
     ]
     return (
-        records.withColumn(j, parsed)
+        _parsed_once(records, parsed, j)
         .select(
             "topic",
             "msg_partition",

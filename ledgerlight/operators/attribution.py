@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.scoring import DEFAULT_CAP, DEFAULT_RULES, risk_score
-from ledgerlight.operators.versions import latest_account_versions, latest_transaction_versions, ok_records
+from ledgerlight.operators.versions import latest_accounts, latest_transactions, ok_records
 
 RESULT_COLUMNS = [
     "transaction_id",
@@ -46,17 +46,13 @@ def attribution(
     cap: int = DEFAULT_CAP,
 ) -> DataFrame:
     """One scored, account-named row per transaction_id."""
-    txns = latest_transaction_versions(decoded_txns).drop("versions", "first_ingest", "last_ingest")
-    accts = latest_account_versions(decoded_accts)
-    joined = enrich(txns, accts)
+    joined = enrich(latest_transactions(decoded_txns), latest_accounts(decoded_accts))
     return project_attributed(joined.withColumn("risk_score", risk_score(rules, cap)))
 
 
 def attribution_with_account(decoded_txns: DataFrame, decoded_accts: DataFrame, columns=("account_type",)) -> DataFrame:
     """The attribution rows with more columns of the owner's latest account record."""
-    txns = latest_transaction_versions(decoded_txns).drop("versions", "first_ingest", "last_ingest")
-    accts = latest_account_versions(decoded_accts)
-    joined = enrich(txns, accts, ("account_name", *columns))
+    joined = enrich(latest_transactions(decoded_txns), latest_accounts(decoded_accts), ("account_name", *columns))
     return joined.withColumn("risk_score", risk_score()).select(*RESULT_COLUMNS, *columns)
 
 

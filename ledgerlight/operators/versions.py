@@ -34,6 +34,20 @@ def decoded_accounts(account_log: DataFrame) -> DataFrame:
     return decode_account_columns(distinct_records(account_log))
 
 
+def decoded_transaction_rows(txn_log: DataFrame) -> DataFrame:
+    """Every stored row of the transactions log decoded, copies included.
+
+    Copies are identical, so this serves every result that depends only on which
+    records exist (latest, earliest, whether any), and saves a shuffle of the log.
+    """
+    return decode_transaction_columns(txn_log)
+
+
+def decoded_account_rows(account_log: DataFrame) -> DataFrame:
+    """Every stored row of the accounts log decoded, copies included."""
+    return decode_account_columns(account_log)
+
+
 def ok_records(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("status") == "ok")
 
@@ -45,6 +59,18 @@ def latest_by_key(df: DataFrame, key: str, values: list[str], order=None) -> Dat
     return df.groupBy(key).agg(winner).select(key, "_latest.*")
 
 
+def latest_transactions(decoded_txns: DataFrame) -> DataFrame:
+    """The last ok record of each transaction_id (copies in the input do no harm)."""
+    values = [c for c in TRANSACTION_FIELDS if c != "transaction_id"]
+    return latest_by_key(ok_records(decoded_txns), "transaction_id", values)
+
+
+def latest_accounts(decoded_accts: DataFrame) -> DataFrame:
+    """The last ok record of each account_id (copies in the input do no harm)."""
+    values = [c for c in ACCOUNT_FIELDS if c != "account_id"]
+    return latest_by_key(ok_records(decoded_accts), "account_id", values)
+
+
 def latest_transaction_versions(decoded_txns: DataFrame) -> DataFrame:
     """Last ok record of each transaction_id, with its record count and ingest span.
 

@@ -25,7 +25,7 @@ DECODED_ACCT_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *ACCOUNT_F
 def attribution_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scored, account-named row per transaction over both complete logs."""
     inp = Inputs(spark, tables_dir)
-    return attr.attribution(inp.transactions, inp.accounts)
+    return attr.attribution(inp.transaction_rows, inp.account_rows_decoded)
 
 
 def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ def check_orphan_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose account is missing from the topic or the stored table."""
     inp = Inputs(spark, tables_dir)
     return checks.orphan_accounts(
-        versions.latest_transaction_versions(inp.transactions),
-        versions.latest_account_versions(inp.accounts),
+        versions.latest_transactions(inp.transaction_rows),
+        versions.latest_accounts(inp.account_rows_decoded),
         inp.account_rows,
     )
 
@@ -156,7 +156,7 @@ def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_accounts_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the accounts topic and the stored accounts table disagree."""
     inp = Inputs(spark, tables_dir)
-    return checks.reconcile(versions.latest_account_versions(inp.accounts), inp.account_rows)
+    return checks.reconcile(versions.latest_accounts(inp.account_rows_decoded), inp.account_rows)
 
 
 def load_accounts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def load_transactions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transactions table as loaded from the topic, after the accounts table."""
     inp = Inputs(spark, tables_dir)
     accounts, _ = checks.load_accounts(inp.accounts)
-    table, _ = checks.load_transactions(versions.latest_transaction_versions(inp.transactions), accounts)
+    table, _ = checks.load_transactions(versions.latest_transactions(inp.transaction_rows), accounts)
     return table
 
 
@@ -193,7 +193,7 @@ def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_account_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose account arrived after them, and how long each waited."""
     inp = Inputs(spark, tables_dir)
-    return reports.late_account_repairs(versions.ok_records(inp.transactions), versions.ok_records(inp.accounts))
+    return reports.late_account_repairs(versions.ok_records(inp.transaction_rows), versions.ok_records(inp.account_rows_decoded))
 
 
 def late_transactions(spark: SparkSession, tables_dir: str, delay_seconds: int = 15) -> DataFrame:
@@ -221,7 +221,7 @@ def partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- scoring ----------------------------------------------------------------------
 
 def _latest_txns(inp: Inputs) -> DataFrame:
-    return versions.latest_transaction_versions(inp.transactions)
+    return versions.latest_transactions(inp.transaction_rows)
 
 
 def score_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def account_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity, amounts and risk per account."""
     inp = Inputs(spark, tables_dir)
     return reports.account_risk_summary(
-        attr.attribution(inp.transactions, inp.accounts), versions.latest_account_versions(inp.accounts)
+        attr.attribution(inp.transaction_rows, inp.account_rows_decoded), versions.latest_accounts(inp.account_rows_decoded)
     )
 
 
@@ -269,7 +269,7 @@ def top_accounts_by_volume(spark: SparkSession, tables_dir: str, k: int = 20) ->
     """The k busiest accounts by number of transactions."""
     inp = Inputs(spark, tables_dir)
     return reports.top_accounts_by_volume(
-        attr.attribution(inp.transactions, inp.accounts), versions.latest_account_versions(inp.accounts), k
+        attr.attribution(inp.transaction_rows, inp.account_rows_decoded), versions.latest_accounts(inp.account_rows_decoded), k
     )
 
 
@@ -291,7 +291,7 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_type_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk by the owner's account type, unmatched transactions included."""
     inp = Inputs(spark, tables_dir)
-    return reports.account_type_risk_mix(attr.attribution_with_account(inp.transactions, inp.accounts))
+    return reports.account_type_risk_mix(attr.attribution_with_account(inp.transaction_rows, inp.account_rows_decoded))
 
 
 def pending_backlog(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -305,7 +305,7 @@ def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows still without an account name, and why."""
     inp = Inputs(spark, tables_dir)
     return reports.unmatched_transactions(
-        attr.attribution(inp.transactions, inp.accounts), versions.latest_account_versions(inp.accounts)
+        attr.attribution(inp.transaction_rows, inp.account_rows_decoded), versions.latest_accounts(inp.account_rows_decoded)
     )
 
 
@@ -318,7 +318,7 @@ def name_normalised_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts whose names are not in normal form, and how many result rows carry them."""
     inp = Inputs(spark, tables_dir)
     return reports.name_normalised_matching(
-        versions.latest_account_versions(inp.accounts), attr.attribution(inp.transactions, inp.accounts)
+        versions.latest_accounts(inp.account_rows_decoded), attr.attribution(inp.transaction_rows, inp.account_rows_decoded)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight import session
 from ledgerlight.operators import versions
 from ledgerlight.sources.tables import read_table, table_path
-from ledgerlight.sources.topics import read_log
+from ledgerlight.sources.topics import read_log, spread_small
 
 TXN_LOG = "txn_feed"
 ACCOUNT_LOG = "account_feed"
@@ -34,11 +34,11 @@ class Inputs:
 
     @cached_property
     def txn_log(self) -> DataFrame:
-        return read_log(self.spark, self.path(TXN_LOG))
+        return spread_small(read_log(self.spark, self.path(TXN_LOG)))
 
     @cached_property
     def account_log(self) -> DataFrame:
-        return read_log(self.spark, self.path(ACCOUNT_LOG))
+        return spread_small(read_log(self.spark, self.path(ACCOUNT_LOG)))
 
     @cached_property
     def account_rows(self) -> DataFrame:
@@ -57,6 +57,16 @@ class Inputs:
         """Decoded transactions records, one per distinct record."""
         return versions.decoded_transactions(self.txn_log)
 
+    @cached_property
+    def transaction_rows(self) -> DataFrame:
+        """Decoded transactions log rows, copies included (for latest/earliest results)."""
+        return versions.decoded_transaction_rows(self.txn_log)
+
+    @cached_property
+    def account_rows_decoded(self) -> DataFrame:
+        """Decoded accounts log rows, copies included (for latest/earliest results)."""
+        return versions.decoded_account_rows(self.account_log)
+
     @cached_property
     def accounts(self) -> DataFrame:
         """Decoded accounts records, one per distinct record."""

@@ -33,13 +33,29 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer scan partitions than cores over all cores.
+
+    Decoding JSON is the CPU-heavy step and runs in the scan stage. A log captured
+    as a few large Parquet row groups would decode on a few cores; this adds one
+    round-robin shuffle in that case only. Inputs with at least one partition per
+    core, as any log at cluster scale, are left as scanned.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per broker record: rows equal in partition and offset are copies.
 
-    Copies are identical, so keeping any one of them is exact. This is a single
-    hash aggregation keyed by the record, with map-side combining.
+    Copies are identical rows, so removing whole-row duplicates is exact. Grouping
+    on all columns, with no aggregate function, runs as a hash aggregation with
+    map-side combining; keeping one row per (partition, offset) with ``first``
+    would force a sort-based aggregation over the binary payload.
     """
-    return log.dropDuplicates(RECORD_KEY)
+    return log.distinct()
 
 
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
