@@ -161,6 +161,11 @@ def decode_account_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def with_processing_time(records: DataFrame) -> DataFrame:
+    """Add the wall-clock ``processing_time`` of the micro-batch (or query) reading a row."""
+    return records.withColumn("processing_time", F.current_timestamp())
+
+
 def arrival_order(topic: Column | None = None) -> Column:
     """The order records reached the broker: (ingest_time, [topic,] partition, offset)."""
     parts = [F.col("ingest_time")]

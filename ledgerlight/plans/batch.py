@@ -16,6 +16,7 @@ from ledgerlight.operators import arrival, changes, checks, dashboard, metrics,
 from ledgerlight.operators import attribution as attr
 from ledgerlight.plans.inputs import Inputs
 from ledgerlight.sinks import messages
+from ledgerlight.sinks import tables as sink_tables
 from ledgerlight.sources.topics import ACCOUNTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records
 
 DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTION_FIELDS, "status"]
@@ -159,18 +160,33 @@ def reconcile_accounts_topic_table(spark: SparkSession, tables_dir: str) -> Data
     return checks.reconcile(versions.latest_accounts(inp.account_rows_decoded), inp.account_rows)
 
 
-def load_accounts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_base_tables(spark: SparkSession, tables_dir: str, destination: str | None = None,
+                     with_transactions: bool = True) -> dict[str, str]:
+    """Load the topics into the stored tables, accounts first, with rejects beside them.
+
+    Every table is replaced as a whole, so a rerun over the same input leaves the same
+    tables. Returns the written paths by table name.
+    """
+    inp = Inputs(spark, tables_dir)
+    folder = destination or f"{session.run_folder(spark, 'load')}/tables"
+    accounts, account_rejects = checks.load_accounts(inp.accounts)
+    plan = [("accounts", accounts), ("account_rejects", account_rejects)]
+    if with_transactions:
+        transactions, txn_rejects = checks.load_transactions(versions.latest_transactions(inp.transaction_rows), accounts)
+        plan += [("transactions", transactions), ("transaction_rejects", txn_rejects)]
+    return sink_tables.write_tables(plan, folder)
+
+
+def load_accounts_table(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """The accounts table as loaded from the topic: latest valid record per account."""
-    table, _ = checks.load_accounts(Inputs(spark, tables_dir).accounts)
-    return table
+    paths = load_base_tables(spark, tables_dir, destination, with_transactions=False)
+    return spark.read.parquet(paths["accounts"])
 
 
-def load_transactions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_transactions_table(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """The transactions table as loaded from the topic, after the accounts table."""
-    inp = Inputs(spark, tables_dir)
-    accounts, _ = checks.load_accounts(inp.accounts)
-    table, _ = checks.load_transactions(versions.latest_transactions(inp.transaction_rows), accounts)
-    return table
+    paths = load_base_tables(spark, tables_dir, destination)
+    return spark.read.parquet(paths["transactions"])
 
 
 # --- histories and arrival ------------------------------------------------------

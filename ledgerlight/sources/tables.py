@@ -14,6 +14,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """A table of a relational database, read through JDBC."""
+def key_prefix_predicates(column: str, alphabet: str = "0123456789abcdef") -> list[str]:
+    """WHERE clauses splitting a table on the first character of a text key.
+
+    Keys here are UUID text, so the sixteen hexadecimal digits split them evenly; one
+    more clause takes every other key (and NULL), so no row is lost.
+    """
+    first = f"LOWER(SUBSTR({column}, 1, 1))"
+    listed = ", ".join(f"'{c}'" for c in alphabet)
+    return [f"{first} = '{c}'" for c in alphabet] + [f"{column} IS NULL OR {first} NOT IN ({listed})"]
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              predicates: list[str] | None = None) -> DataFrame:
+    """A table of a relational database, read through JDBC, one task per predicate."""
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
     return spark.read.jdbc(url, table, properties=properties or {})
