@@ -46,13 +46,14 @@ def attribution(
     cap: int = DEFAULT_CAP,
 ) -> DataFrame:
     """One scored, account-named row per transaction_id."""
-    joined = enrich(latest_transactions(decoded_txns), latest_accounts(decoded_accts))
+    joined = enrich(latest_transactions(decoded_txns), latest_accounts(decoded_accts, ["account_name"]))
     return project_attributed(joined.withColumn("risk_score", risk_score(rules, cap)))
 
 
 def attribution_with_account(decoded_txns: DataFrame, decoded_accts: DataFrame, columns=("account_type",)) -> DataFrame:
     """The attribution rows with more columns of the owner's latest account record."""
-    joined = enrich(latest_transactions(decoded_txns), latest_accounts(decoded_accts), ("account_name", *columns))
+    names = latest_accounts(decoded_accts, ["account_name", *columns])
+    joined = enrich(latest_transactions(decoded_txns), names, ("account_name", *columns))
     return joined.withColumn("risk_score", risk_score()).select(*RESULT_COLUMNS, *columns)
 
 

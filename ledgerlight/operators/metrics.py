@@ -60,9 +60,20 @@ def gc_overhead(samples: DataFrame, over_seconds: int = 300, metric: str = "gc_t
     by_series = Window.partitionBy(*SERIES).orderBy("ts")
     change = F.col("_r") - F.coalesce(F.lag("_r").over(by_series), F.lit(0.0))
     steps = rates.withColumn("_change", change)
-    per_time = steps.groupBy("instance", "ts").agg(F.sum("_change").alias("_step"))
-    running = Window.partitionBy("instance").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    return per_time.select("instance", "ts", (F.sum("_step").over(running) / F.lit(1000.0)).alias("overhead"))
+    per_time = steps.groupBy("instance", "ts").agg(F.sum("_change").alias("_step")).withColumn(
+        "_day", F.to_date("ts")
+    )
+    # The running sum is split by day so no task holds a host's whole history: each
+    # day starts from the sum of all earlier days, taken from a table of one row per
+    # host and day.
+    per_day = per_time.groupBy("instance", "_day").agg(F.sum("_step").alias("_day_sum"))
+    earlier_days = Window.partitionBy("instance").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        "instance", "_day", F.coalesce(F.sum("_day_sum").over(earlier_days), F.lit(0.0)).alias("_before")
+    )
+    within_day = Window.partitionBy("instance", "_day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_time.withColumn("_within", F.sum("_step").over(within_day)).join(offsets, ["instance", "_day"])
+    return running.select("instance", "ts", ((F.col("_before") + F.col("_within")) / F.lit(1000.0)).alias("overhead"))
 
 
 def series_summary(samples: DataFrame, metric: str | None = None, start=None, end=None) -> DataFrame:

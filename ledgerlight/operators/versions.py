@@ -65,9 +65,13 @@ def latest_transactions(decoded_txns: DataFrame) -> DataFrame:
     return latest_by_key(ok_records(decoded_txns), "transaction_id", values)
 
 
-def latest_accounts(decoded_accts: DataFrame) -> DataFrame:
-    """The last ok record of each account_id (copies in the input do no harm)."""
-    values = [c for c in ACCOUNT_FIELDS if c != "account_id"]
+def latest_accounts(decoded_accts: DataFrame, columns=None) -> DataFrame:
+    """The last ok record of each account_id (copies in the input do no harm).
+
+    ``columns`` limits the carried attributes; the optimizer cannot prune fields
+    inside the aggregated struct, so callers name only what they use.
+    """
+    values = list(columns) if columns else [c for c in ACCOUNT_FIELDS if c != "account_id"]
     return latest_by_key(ok_records(decoded_accts), "account_id", values)
 
 
