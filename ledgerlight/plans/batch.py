@@ -168,7 +168,7 @@ def load_base_tables(spark: SparkSession, tables_dir: str, destination: str | No
     tables. Returns the written paths by table name.
     """
     inp = Inputs(spark, tables_dir)
-    folder = destination or f"{session.run_folder(spark, 'load')}/tables"
+    folder = destination or session.run_folder(spark, "load")
     accounts, account_rejects = checks.load_accounts(inp.accounts)
     plan = [("accounts", accounts), ("account_rejects", account_rejects)]
     if with_transactions:

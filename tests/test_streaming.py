@@ -14,6 +14,13 @@ from ledgerlight.streaming.hourly import HourlyRiskJob
 from ledgerlight.streaming.lookup import LookupJob
 
 
+def replay_last_batch(spark, checkpoint):
+    """Drop the newest commit record of a test checkpoint, as after a crash before commit."""
+    fs, path = store._fs(spark, f"{checkpoint}/result/commits")
+    last = max(int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit())
+    fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, str(last)), False)
+
+
 def _job(folder, **kw):
     return AttributionJob(
         txn_source=f"{folder}/landing/txn",
@@ -45,12 +52,12 @@ def test_arrival_script_through_the_stream_with_restarts(spark):
     assert "t7" in final
     # Replaying the last micro-batch leaves the result unchanged.
     before = sorted(job.result(spark).collect())
-    agreement.forget_last_commit(spark, job.checkpoint)
+    replay_last_batch(spark, job.checkpoint)
     job.run_until_drained(spark)
     assert sorted(job.result(spark).collect()) == before
     # Compaction keeps the result, and running it again changes nothing.
-    upto = compact_result(spark, job.target)
-    assert sorted(read_compacted(spark, job.target, upto).collect()) == before
+    base = compact_result(spark, job.target)
+    assert sorted(read_compacted(spark, job.target, base).collect()) == before
     assert compact_result(spark, job.target) is None
     assert sorted(current_result(spark, job.target).collect()) == before
 
@@ -61,11 +68,17 @@ def test_incomplete_batch_is_ignored(spark):
     rows = attribution(decoded_transactions(log_frame(spark, t)), decoded_accounts(log_frame(spark, a)))
     assert rows.count() == 5
     target = f"{folder}/result"
-    # A folder without its completion marker, as left by a crashed writer.
-    spark.range(1).write.parquet(store.batch_path(target, 3))
-    fs, path = store._fs(spark, f"{store.batch_path(target, 3)}/_SUCCESS")
+    # An attempt without its completion marker, as left by a crashed writer.
+    attempt = f"{store.batch_path(target, 0)}/attempt=crashed"
+    spark.range(1).write.parquet(attempt)
+    fs, path = store._fs(spark, f"{attempt}/_SUCCESS")
     fs.delete(path, False)
     assert store.complete_prefix(spark, target) == (None, [])
+    # A later complete attempt of the same batch makes it visible; replays add attempts.
+    store.write_batch(spark.range(2), target, 0)
+    store.write_batch(spark.range(2), target, 0)
+    base, ready = store.complete_prefix(spark, target)
+    assert base is None and [n for n, _ in ready] == [0]
 
 
 def test_lookup_stream_never_repairs(spark):
@@ -124,7 +137,7 @@ def test_jdbc_upsert_is_version_guarded(spark):
         assert got == NAMES_AFTER[step]
     stored = sorted(jdbc.read_target(spark, target).collect())
     # Replaying a batch, or writing an older one, changes nothing.
-    agreement.forget_last_commit(spark, job.checkpoint)
+    replay_last_batch(spark, job.checkpoint)
     job.run_until_drained(spark)
     t, a = batch_rows(0)
     from ledgerlight.streaming.attribution import versioned_attribution
@@ -133,3 +146,14 @@ def test_jdbc_upsert_is_version_guarded(spark):
     jdbc.upsert_versioned(spark, old, target, partitions=2)
     assert sorted(jdbc.read_target(spark, target).collect()) == stored
     assert {r.transaction_id: int(r.risk_score) for r in stored} == FINAL_SCORES
+
+
+def test_jdbc_base_tables_load_is_idempotent(spark, small):
+    url = f"jdbc:derby:memory:base{tempfile.mkdtemp(prefix='x').rsplit('x', 1)[-1]};create=true"
+    accounts = batch.load_accounts_table(spark, small)
+    transactions = batch.load_transactions_table(spark, small)
+    for _ in range(2):
+        jdbc.load_base_tables(spark, accounts, transactions, url, partitions=2)
+    stored = spark.read.jdbc(url, "TRANSACTIONS", properties={})
+    assert stored.count() == transactions.count()
+    assert spark.read.jdbc(url, "ACCOUNTS", properties={}).count() == accounts.count()
