@@ -46,6 +46,8 @@ def test_arrival_script_through_the_stream_with_restarts(spark):
         got = {r.transaction_id: r.account_name for r in job.result(spark).collect()}
         assert got == NAMES_AFTER[step]
     assert report["job_name"] == "transaction-attribution-job"
+    # Latest event time in the script is t6 at 10:05:00; the watermark trails it by 15 s.
+    assert str(report["drained_watermark"]) == "2024-01-01 10:04:45"
     final = {r.transaction_id: r.risk_score for r in job.result(spark).collect()}
     assert final == FINAL_SCORES
     # The late transaction t7 is kept although it is behind the watermark.
