@@ -27,9 +27,12 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(ADAPTIVE_BROADCAST_BYTES),
 }
 
+# Streaming state lives in RocksDB on local disk, with only changes written at each
+# commit, so an unbounded join state costs disk rather than heap and commits stay short.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
