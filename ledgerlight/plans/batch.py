@@ -19,6 +19,9 @@ from ledgerlight.sinks import messages
 from ledgerlight.sinks import tables as sink_tables
 from ledgerlight.sources.topics import ACCOUNTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records
 
+# Rules become one column expression each, so their number is bounded.
+MAX_RULES = 1000
+
 DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTION_FIELDS, "status"]
 DECODED_ACCT_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *ACCOUNT_FIELDS, "status"]
 
@@ -257,7 +260,10 @@ def score_with_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     turned into column expressions, so scoring stays one projection.
     """
     inp = Inputs(spark, tables_dir)
-    rules = rules_from_rows(inp.score_rules.filter("active").collect())
+    active = inp.score_rules.filter("active").limit(MAX_RULES + 1).collect()
+    if len(active) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} active rules; a rule table is configuration, not data")
+    rules = rules_from_rows(active)
     return reports.score_with_rules(_latest_txns(inp), rules)
 
 
