@@ -1,0 +1,60 @@
+"""Per-micro-batch progress of the streaming job, as a table.
+
+Spark reports, for every micro-batch, its input rows, durations, event-time
+watermark and the size of each stateful operator. Collected over the runs of a
+job, they show how the unbounded join state grows and where batch time goes: the
+figures needed to size executors and the trigger interval. One row per micro-batch
+and query, so the table grows with the number of batches, not with the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("query_name", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("input_rows", T.LongType()),
+        T.StructField("trigger_ms", T.LongType()),
+        T.StructField("add_batch_ms", T.LongType()),
+        T.StructField("state_rows", T.LongType()),
+        T.StructField("state_rows_updated", T.LongType()),
+        T.StructField("state_memory_bytes", T.LongType()),
+        T.StructField("state_commit_ms", T.LongType()),
+        T.StructField("event_time_max", T.StringType()),
+        T.StructField("watermark", T.StringType()),
+    ]
+)
+
+
+def _row(p) -> tuple:
+    durations = p.get("durationMs") or {}
+    states = p.get("stateOperators") or []
+    event = p.get("eventTime") or {}
+
+    def total(key):
+        values = [s.get(key) for s in states if s.get(key) is not None]
+        return int(sum(values)) if values else None
+
+    return (
+        p.get("name"),
+        p.get("runId"),
+        int(p.get("batchId")),
+        int(p.get("numInputRows") or 0),
+        durations.get("triggerExecution"),
+        durations.get("addBatch"),
+        total("numRowsTotal"),
+        total("numRowsUpdated"),
+        total("memoryUsedBytes"),
+        total("commitTimeMs"),
+        event.get("max"),
+        event.get("watermark"),
+    )
+
+
+def progress_table(spark: SparkSession, progress: list) -> DataFrame:
+    """The collected progress reports of a job's queries as rows."""
+    return spark.createDataFrame([_row(p) for p in progress], PROGRESS_SCHEMA)

@@ -159,3 +159,12 @@ def test_jdbc_base_tables_load_is_idempotent(spark, small):
     stored = spark.read.jdbc(url, "TRANSACTIONS", properties={})
     assert stored.count() == transactions.count()
     assert spark.read.jdbc(url, "ACCOUNTS", properties={}).count() == accounts.count()
+
+
+def test_progress_shows_join_state_is_never_expired(spark, small):
+    rows = streams.attribution_stream_progress(spark, small).collect()
+    main = sorted((r for r in rows if r.query_name == "transaction-attribution-job"), key=lambda r: r.batch_id)
+    assert [r.batch_id for r in main] == list(range(len(main))) and len(main) >= 3
+    states = [r.state_rows for r in main]
+    assert all(a <= b for a, b in zip(states, states[1:]))
+    assert sum(r.input_rows for r in main) > 0
