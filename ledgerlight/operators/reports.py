@@ -249,3 +249,20 @@ def late_account_repairs(ok_txns: DataFrame, ok_accts: DataFrame) -> DataFrame:
     return joined.filter(F.col("account_seen").isNull() | (F.col("account_seen") > F.col("first_seen"))).select(
         "transaction_id", "account_id", "first_seen", "account_seen", wait.alias("wait_seconds")
     )
+
+
+def rule_change_impact(latest_txns: DataFrame, current_rules, proposed_rules, cap: int = 100) -> DataFrame:
+    """How many transactions move between scores when the rule set changes.
+
+    One row per (current_score, proposed_score) pair present, with the number of
+    transactions and of those crossing the high-risk line of 50 in either direction.
+    """
+    scored = latest_txns.select(
+        risk_cap(raw_score(current_rules), cap).alias("current_score"),
+        risk_cap(raw_score(proposed_rules), cap).alias("proposed_score"),
+    )
+    crosses = (F.col("current_score") >= 50) != (F.col("proposed_score") >= 50)
+    return scored.groupBy("current_score", "proposed_score").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count(F.when(crosses, 1)).alias("crossing_high_risk"),
+    )

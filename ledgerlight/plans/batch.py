@@ -267,6 +267,21 @@ def score_with_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_with_rules(_latest_txns(inp), rules)
 
 
+def rule_change_impact(spark: SparkSession, tables_dir: str, proposed: list | None = None) -> DataFrame:
+    """Score shifts between the active rules and a proposed rule set.
+
+    By default the proposal is the rule table with every rule switched on, which
+    shows what enabling the dormant rules would do.
+    """
+    inp = Inputs(spark, tables_dir)
+    rows = inp.score_rules.limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} rules; a rule table is configuration, not data")
+    current = rules_from_rows(rows)
+    candidate = proposed if proposed is not None else rules_from_rows([{**r.asDict(), "active": True} for r in rows])
+    return reports.rule_change_impact(_latest_txns(inp), current, candidate)
+
+
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each rule fires, per day of event time."""
     return reports.rule_hit_counts(_latest_txns(Inputs(spark, tables_dir)))
