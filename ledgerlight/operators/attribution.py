@@ -3,8 +3,8 @@
 Batch form of the job. The latest record of each transaction is joined (left outer,
 exact equality on account_id) to the latest record of each account. Both sides are
 already one row per key, so the join never multiplies rows. A busy account is a hot
-join key; adaptive execution splits its partition on the transaction side, and the
-account side holds one row for it.
+join key: its transactions are spread over many tasks by a hash of their id, and its
+single account row is copied to each of them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.scoring import DEFAULT_CAP, DEFAULT_RULES, risk_score
+from ledgerlight.operators.joins import balanced_left_join
 from ledgerlight.operators.versions import latest_accounts, latest_transactions, ok_records
 
 RESULT_COLUMNS = [
@@ -34,9 +35,10 @@ def project_attributed(joined: DataFrame) -> DataFrame:
 
 
 def enrich(transactions: DataFrame, accounts: DataFrame, account_columns=("account_name",)) -> DataFrame:
-    """Left outer equi-join on account_id; NULL keys never match."""
+    """Left outer equi-join on account_id; NULL keys never match. A hot account's
+    transactions are spread over many tasks (see ``joins.balanced_left_join``)."""
     right = accounts.select("account_id", *account_columns)
-    return transactions.join(right, on="account_id", how="left")
+    return balanced_left_join(transactions, right, "account_id", "transaction_id")
 
 
 def attribution(
@@ -62,7 +64,7 @@ def enrich_left_join(decoded_txns: DataFrame, decoded_accts: DataFrame) -> DataF
 
     This is the join before any collapsing, so its size is the sum over accounts of
     (transaction records x account records); it is the job's raw join, kept for
-    audit, and runs as a shuffled join that adaptive execution splits on skew.
+    audit, and runs as a shuffled join with hot accounts spread over many tasks.
     """
     t = ok_records(decoded_txns).select("msg_partition", "msg_offset", "transaction_id", "account_id")
     a = ok_records(decoded_accts).select(
@@ -71,7 +73,7 @@ def enrich_left_join(decoded_txns: DataFrame, decoded_accts: DataFrame) -> DataF
         F.col("msg_offset").alias("account_offset"),
         "account_name",
     )
-    return t.join(a, on="account_id", how="left").select(
+    return balanced_left_join(t, a, "account_id", "msg_offset").select(
         "msg_partition",
         "msg_offset",
         "transaction_id",

@@ -12,8 +12,9 @@ transaction's latest, the name of its account changes. So:
 4. per transaction, candidates in arrival order are compared with the previous state,
    and only real changes are kept and numbered.
 
-The joins are equi-joins on account_id with a range condition; the rows they produce
-are the revisions themselves, so nothing is expanded beyond the output.
+The joins are equi-joins on account_id with a range condition, with busy accounts
+spread over many tasks; the rows they produce are the revisions themselves, so
+nothing is expanded beyond the output.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.scoring import risk_score
+from ledgerlight.operators.joins import salted_sides
 
 STATE = [
     "account_id",
@@ -67,32 +69,31 @@ def attribution_changes(ok_txns: DataFrame, ok_accts: DataFrame) -> DataFrame:
         _key().alias("_k"),
     ).withColumn("_until", F.lead("_k").over(by_txn))
     names = name_changes(ok_accts)
-
-    at_arrival = txn.join(
-        names,
-        (txn["account_id"] == names["account_id"])
-        & (names["name_from"] < txn["_k"])
-        & (names["name_to"].isNull() | (names["name_to"] > txn["_k"])),
+    # Both interval joins run on (account_id, bucket): a busy account's transaction
+    # records are spread over many tasks and its few name changes copied to each.
+    buckets = int(ok_txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    t_side, n_side = salted_sides(txn, names, "account_id", "transaction_id", buckets)
+    t, n = t_side.alias("t"), n_side.alias("n")
+    same_account = (F.col("t.account_id") == F.col("n.account_id")) & (F.col("t._bucket") == F.col("n._bucket"))
+
+    at_arrival = t.join(
+        n,
+        same_account
+        & (F.col("n.name_from") < F.col("t._k"))
+        & (F.col("n.name_to").isNull() | (F.col("n.name_to") > F.col("t._k"))),
         "left",
-    ).select(txn["*"], names["name"].alias("account_name"))
+    ).select(*[F.col(f"t.{c}") for c in txn.columns], F.col("n.name").alias("account_name"))
 
-    renamed = txn.join(
-        names,
-        (txn["account_id"] == names["account_id"])
-        & (names["name_from"] > txn["_k"])
-        & (txn["_until"].isNull() | (names["name_from"] < txn["_until"])),
+    renamed = t.join(
+        n,
+        same_account
+        & (F.col("n.name_from") > F.col("t._k"))
+        & (F.col("t._until").isNull() | (F.col("n.name_from") < F.col("t._until"))),
         "inner",
     ).select(
-        txn["transaction_id"],
-        txn["account_id"],
-        "transaction_type",
-        "amount",
-        "currency",
-        "transaction_status",
-        "datetime_occured",
-        names["name_from"].alias("_k"),
-        txn["_until"],
-        names["name"].alias("account_name"),
+        *[F.col(f"t.{c}") for c in txn.columns if c != "_k"],
+        F.col("n.name_from").alias("_k"),
+        F.col("n.name").alias("account_name"),
     )
 
     candidates = at_arrival.unionByName(renamed).withColumn("risk_score", risk_score())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlight.functions.scoring import DEFAULT_RULES, holding_rule_names, raw_score, risk_cap
+from ledgerlight.operators.joins import balanced_left_join
 
 TOTAL = T.DecimalType(25, 2)
 
@@ -244,7 +245,7 @@ def late_account_repairs(ok_txns: DataFrame, ok_accts: DataFrame) -> DataFrame:
         .filter(F.col("account_id").isNotNull())
     )
     seen = ok_accts.groupBy("account_id").agg(F.min("ingest_time").alias("account_seen"))
-    joined = first.join(seen, "account_id", "left")
+    joined = balanced_left_join(first, seen, "account_id", "transaction_id")
     wait = (F.unix_micros("account_seen") - F.unix_micros("first_seen")) / F.lit(1_000_000.0)
     return joined.filter(F.col("account_seen").isNull() | (F.col("account_seen") > F.col("first_seen"))).select(
         "transaction_id", "account_id", "first_seen", "account_seen", wait.alias("wait_seconds")

@@ -1,5 +1,7 @@
 import tempfile
 
+import pytest
+
 from arrival_script import FINAL_SCORES, NAMES_AFTER, batch_rows
 from helpers import log_frame
 from pyspark.sql import functions as F
@@ -83,10 +85,13 @@ def test_incomplete_batch_is_ignored(spark):
     assert base is None and [n for n, _ in ready] == [0]
 
 
-def test_lookup_stream_never_repairs(spark):
+@pytest.mark.parametrize("limit", [256 * 1024 * 1024, 0])
+def test_lookup_stream_never_repairs(spark, limit):
+    """With the default bound the snapshot is broadcast; with 0 it is pre-partitioned."""
     folder = tempfile.mkdtemp(prefix="lookup-")
     snapshot = spark.createDataFrame([("a1", "Stored")], "account_id string, account_name string")
-    job = LookupJob(txn_source=f"{folder}/landing/txn", target=f"{folder}/result", checkpoint=f"{folder}/checkpoint")
+    job = LookupJob(txn_source=f"{folder}/landing/txn", target=f"{folder}/result", checkpoint=f"{folder}/checkpoint",
+                    broadcast_limit_bytes=limit)
     for step in range(3):
         _land(spark, folder, step)
         job.run_until_drained(spark, snapshot)
