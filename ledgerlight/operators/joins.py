@@ -6,8 +6,10 @@ straight from a shuffle, and the account side of the attribution join comes out
 an aggregation, so the split is done here explicitly:
 
 1. count the fact rows per key (combined map-side, one partial row per key and task);
-2. keys holding more than ``1/buckets`` of all rows are hot. At most ``buckets`` keys
-   can be, so that key list has a proven size bound and is broadcast;
+2. the ``buckets`` keys with the most rows are hot. Any key holding more than
+   ``1/buckets`` of all rows is among them, and the list has at most ``buckets``
+   rows, a proven size bound, so it is broadcast. It is a top-k inside the same
+   plan: no separate pass over the input counts the total first;
 3. a hot key's fact rows are spread over ``buckets`` buckets by a hash of another
    column; its dimension rows are copied to every bucket. Other keys keep bucket 0;
 4. the join runs on (key, bucket), so every fact row still meets every dimension row
@@ -23,10 +25,15 @@ BUCKET = "_bucket"
 
 
 def hot_keys(fact: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Keys holding more than ``1/buckets`` of the fact rows (at most ``buckets`` rows)."""
-    total = fact.select(F.count(F.lit(1))).scalar()
+    """The ``buckets`` keys with the most fact rows (ties broken by key).
+
+    Every key holding more than ``1/buckets`` of the rows is included, since fewer
+    than ``buckets`` keys can. Salting a key that is not busy only costs a few
+    copies of its dimension rows, so the spare places do no harm.
+    """
     counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") * F.lit(buckets) > total).select(key, F.lit(True).alias("_hot"))
+    busiest = counts.orderBy(F.desc("_n"), F.asc(key)).limit(buckets)
+    return busiest.select(key, F.lit(True).alias("_hot"))
 
 
 def salted_sides(fact: DataFrame, dim: DataFrame, key: str, spread_by: str, buckets: int) -> tuple[DataFrame, DataFrame]:

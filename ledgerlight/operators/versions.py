@@ -129,21 +129,28 @@ def account_history(decoded_accts: DataFrame) -> DataFrame:
 def transaction_status_history(decoded_txns: DataFrame) -> DataFrame:
     """The statuses each transaction went through, consecutive repeats dropped.
 
-    Records of one transaction are gathered in arrival order with ``collect_list``
-    of (order, status) pairs; a transaction has a handful of resends, so the list is
-    small. Repeats are removed with array functions on the executor.
+    A ``lag`` window over each transaction's records in arrival order drops a
+    record whose status equals the one before it (which is always the last kept
+    status), so only real changes are gathered. The window's sort spills like any
+    sort, and the list built afterwards is exactly as long as the output array,
+    however often a transaction was resent unchanged. The grouping reuses the
+    window's partitioning, so it adds no shuffle.
     """
-    ordered = ok_records(decoded_txns).groupBy("transaction_id").agg(
+    by_txn = Window.partitionBy("transaction_id").orderBy("ingest_time", "msg_partition", "msg_offset")
+    steps = (
+        ok_records(decoded_txns)
+        .select("transaction_id", "transaction_status", *RECORD_COLUMNS)
+        .withColumn("_prev", F.lag(F.struct("transaction_status")).over(by_txn))
+        .filter(F.col("_prev").isNull() | ~F.col("transaction_status").eqNullSafe(F.col("_prev.transaction_status")))
+    )
+    ordered = steps.groupBy("transaction_id").agg(
         F.array_sort(
             F.collect_list(F.struct(arrival_order().alias("o"), F.col("transaction_status").alias("s")))
         ).alias("_steps")
     )
-    statuses = F.expr(
-        "transform(filter(_steps, (x, i) -> i = 0 OR NOT (x.s <=> _steps[i - 1].s)), x -> x.s)"
-    )
     return ordered.select(
         "transaction_id",
-        statuses.alias("statuses"),
+        F.transform("_steps", lambda x: x["s"]).alias("statuses"),
     ).select(
         "transaction_id",
         "statuses",

@@ -195,13 +195,21 @@ def load_transactions_table(spark: SparkSession, tables_dir: str, destination: s
 # --- histories and arrival ------------------------------------------------------
 
 def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity intervals of every account version on the accounts topic."""
-    return versions.account_history(Inputs(spark, tables_dir).accounts)
+    """Validity intervals of every account version on the accounts topic.
+
+    A captured copy equals its predecessor, so it never starts a version; the log
+    is read with copies, saving the shuffle that removes them.
+    """
+    return versions.account_history(Inputs(spark, tables_dir).account_rows_decoded)
 
 
 def transaction_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sequence of statuses each transaction went through."""
-    return versions.transaction_status_history(Inputs(spark, tables_dir).transactions)
+    """The sequence of statuses each transaction went through.
+
+    A captured copy repeats its predecessor's status and is dropped as a repeat,
+    so the log is read with copies, saving the shuffle that removes them.
+    """
+    return versions.transaction_status_history(Inputs(spark, tables_dir).transaction_rows)
 
 
 def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

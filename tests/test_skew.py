@@ -24,13 +24,28 @@ def test_hot_account_is_spread_over_buckets(spark):
     txn_log, acct_log, hot_id, hot_rows = _skewed_logs(spark)
     txns = latest_transactions(decoded_transactions(txn_log))
     accts = latest_accounts(decoded_accounts(acct_log), ["account_name"])
-    assert [r.account_id for r in hot_keys(txns, "account_id", 8).collect()] == [hot_id]
+    hot_list = [r.account_id for r in hot_keys(txns, "account_id", 8).collect()]
     fact, dim = salted_sides(txns, accts, "account_id", "transaction_id", 8)
     per_task = Counter((r.account_id, r._bucket) for r in fact.select("account_id", "_bucket").collect())
     hot_loads = [n for (k, _), n in per_task.items() if k == hot_id]
     assert hot_rows >= 2000 and len(hot_loads) == 8 and max(hot_loads) < hot_rows / 8 * 1.5
     copies = Counter(r.account_id for r in dim.select("account_id").collect())
-    assert copies[hot_id] == 8 and max(n for k, n in copies.items() if k != hot_id) == 1
+    assert copies[hot_id] == 8
+    assert all(n == (8 if k in hot_list else 1) for k, n in copies.items())
+
+
+def test_hot_keys_are_the_busiest_and_bounded(spark):
+    txn_log, _, hot_id, _ = _skewed_logs(spark)
+    txns = latest_transactions(decoded_transactions(txn_log))
+    counts = Counter(r.account_id for r in txns.select("account_id").collect() if r.account_id is not None)
+    total = txns.count()
+    for buckets in (2, 8, 64):
+        hot_list = [r.account_id for r in hot_keys(txns, "account_id", buckets).collect()]
+        assert len(hot_list) == min(buckets, len(counts)) and len(set(hot_list)) == len(hot_list)
+        assert {k for k, n in counts.items() if n * buckets > total} <= set(hot_list)
+        least_listed = min(counts[k] for k in hot_list)
+        assert all(n <= least_listed for k, n in counts.items() if k not in hot_list)
+    assert hot_id in [r.account_id for r in hot_keys(txns, "account_id", 1).collect()]
 
 
 def test_skewed_attribution_is_whole(spark):
