@@ -109,20 +109,20 @@ def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report counting every kind of fault found by decoding and the bulk checks."""
+def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every fault found by decoding and the bulk checks, one row per
+    (topic, check, detail) with a positive count.
+
+    Decode status, required columns and domains are record-level and come from one
+    pass per log (``checks.record_faults``); duplicates and orphans are grouped and
+    joined on their keys as in their own checks.
+    """
     inp = Inputs(spark, tables_dir)
-    decode = (
-        checks.quarantine(_both_decoded(inp))
-        .groupBy("topic", F.col("reason").alias("detail"))
+    per_record = (
+        checks.record_faults(inp.transactions, checks.TRANSACTION_REQUIRED, "transactions")
+        .unionByName(checks.record_faults(inp.accounts, checks.ACCOUNT_REQUIRED, "accounts"))
+        .groupBy("topic", "check", "detail")
         .agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("decode"))
-    )
-    required = (
-        check_required_fields(spark, tables_dir)
-        .groupBy("topic", F.col("column_name").alias("detail"))
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("required"))
     )
     duplicate = (
         check_duplicate_keys(spark, tables_dir)
@@ -144,19 +144,16 @@ def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(
         F.lit(TRANSACTIONS_TOPIC).alias("topic"), "_o.detail", "_o.violations", F.lit("orphan").alias("check")
     )
-    domain = (
-        check_domains(spark, tables_dir)
-        .groupBy("topic", F.concat_ws(":", "column_name", "rule").alias("detail"))
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("domain"))
-    )
-    parts = [decode, required, duplicate, orphan, domain]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = per_record.unionByName(duplicate).unionByName(orphan)
     return report.filter(F.col("violations") > 0).select("topic", "check", "detail", "violations")
 
 
+def integrity_summary(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Load the base tables with the integrity report beside them; the report as stored."""
+    paths = load_base_tables(spark, tables_dir, destination)
+    return spark.read.parquet(paths["integrity_summary"])
+
+
 def reconcile_accounts_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the accounts topic and the stored accounts table disagree."""
     inp = Inputs(spark, tables_dir)
@@ -165,7 +162,8 @@ def reconcile_accounts_topic_table(spark: SparkSession, tables_dir: str) -> Data
 
 def load_base_tables(spark: SparkSession, tables_dir: str, destination: str | None = None,
                      with_transactions: bool = True) -> dict[str, str]:
-    """Load the topics into the stored tables, accounts first, with rejects beside them.
+    """Load the topics into the stored tables, accounts first, with rejects beside them;
+    a full load also writes the integrity report (``integrity_report``) beside them.
 
     Every table is replaced as a whole, so a rerun over the same input leaves the same
     tables. Returns the written paths by table name.
@@ -176,7 +174,11 @@ def load_base_tables(spark: SparkSession, tables_dir: str, destination: str | No
     plan = [("accounts", accounts), ("account_rejects", account_rejects)]
     if with_transactions:
         transactions, txn_rejects = checks.load_transactions(versions.latest_transactions(inp.transaction_rows), accounts)
-        plan += [("transactions", transactions), ("transaction_rejects", txn_rejects)]
+        plan += [
+            ("transactions", transactions),
+            ("transaction_rejects", txn_rejects),
+            ("integrity_summary", integrity_report(spark, tables_dir)),
+        ]
     return sink_tables.write_tables(plan, folder)
 
 

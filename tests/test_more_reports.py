@@ -135,3 +135,12 @@ def test_integrity_summary_counts_every_check(spark, odd):
     expected[("bank_transactions", "orphan", "topic")] = sum(not o.in_topic for o in orphans)
     expected[("bank_transactions", "orphan", "table")] = sum(not o.in_table for o in orphans)
     assert summary == {k: v for k, v in expected.items() if v > 0}
+
+
+def test_integrity_report_is_stored_beside_the_loaded_tables(spark, odd, tmp_path):
+    paths = batch.load_base_tables(spark, odd["tables"], str(tmp_path))
+    folders = {p.rsplit("/", 1)[0] for p in paths.values()}
+    assert len(folders) == 1 and set(paths) >= {"accounts", "transactions", "integrity_summary"}
+    stored = spark.read.parquet(paths["integrity_summary"]).collect()
+    fresh = batch.integrity_report(spark, odd["tables"]).collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, fresh)) and len(fresh) > 0
