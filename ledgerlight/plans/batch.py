@@ -26,12 +26,32 @@ DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTIO
 DECODED_ACCT_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *ACCOUNT_FIELDS, "status"]
 
 
-def attribution_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One scored, account-named row per transaction over both complete logs."""
+def attributed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scored, account-named row per transaction over both complete logs (lazy)."""
     inp = Inputs(spark, tables_dir)
     return attr.attribution(inp.transaction_rows, inp.account_rows_decoded)
 
 
+def run_attribution_batch(spark: SparkSession, tables_dir: str, destination: str | None = None) -> dict[str, str]:
+    """The enrichment job in batch form: set bad records aside, then write the result.
+
+    Writes into a new folder under ``destination`` (default: a new folder of this run
+    under the session's shared folder) the quarantine table and its counts per reason
+    (``write_quarantine``) and ``attributed``, one row per transaction_id. Returns the
+    written paths by table name.
+    """
+    folder = sink_tables.new_load_folder(destination or session.run_folder(spark, "attribution-batch"))
+    paths = write_quarantine(spark, tables_dir, folder)
+    paths["attributed"] = sink_tables.write_table(attributed(spark, tables_dir), folder, "attributed")
+    return paths
+
+
+def attribution_batch(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Run the batch job and return its result table as stored."""
+    paths = run_attribution_batch(spark, tables_dir, destination)
+    return spark.read.parquet(paths["attributed"])
+
+
 def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fields and parse status for every distinct transactions record."""
     return Inputs(spark, tables_dir).transactions.select(*DECODED_TXN_COLUMNS)
@@ -60,7 +80,7 @@ def enrich_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_to_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribution rows in the database table's column order and types."""
-    return attr.conform_to_sink(attribution_batch(spark, tables_dir))
+    return attr.conform_to_sink(attributed(spark, tables_dir))
 
 
 # --- quarantine and bulk checks -------------------------------------------------
@@ -70,11 +90,31 @@ def _both_decoded(inp: Inputs) -> DataFrame:
     return inp.transactions.select(*cols).unionByName(inp.accounts.select(*cols))
 
 
-def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of either topic that cannot be decoded into a valid row, with the reason."""
+def bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of either topic that cannot be decoded into a valid row, with the reason (lazy)."""
     return checks.quarantine(_both_decoded(Inputs(spark, tables_dir)))
 
 
+def write_quarantine(spark: SparkSession, tables_dir: str, folder: str) -> dict[str, str]:
+    """Write the bad records to their own table in ``folder``, then their counts per
+    topic and reason beside it.
+
+    The counts are read from the written quarantine table, which is small, so the
+    logs are decoded once for both. Returns the paths of ``quarantine`` and
+    ``quarantine_counts``.
+    """
+    quarantine = sink_tables.write_table(bad_records(spark, tables_dir), folder, "quarantine")
+    counts = spark.read.parquet(quarantine).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
+    return {"quarantine": quarantine, "quarantine_counts": sink_tables.write_table(counts, folder, "quarantine_counts")}
+
+
+def quarantine_bad_records(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Set bad records aside in their own table (with counts per reason beside it) and
+    return the table as stored."""
+    folder = sink_tables.new_load_folder(destination or session.run_folder(spark, "quarantine"))
+    return spark.read.parquet(write_quarantine(spark, tables_dir, folder)["quarantine"])
+
+
 def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records missing a value the stored tables require."""
     inp = Inputs(spark, tables_dir)
@@ -301,7 +341,7 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched transactions at each risk score, by currency."""
-    return reports.risk_score_distribution(attribution_batch(spark, tables_dir))
+    return reports.risk_score_distribution(attributed(spark, tables_dir))
 
 
 def account_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +398,7 @@ def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_transactions(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The n newest enriched transactions by event time."""
-    return reports.latest_transactions(attribution_batch(spark, tables_dir), n)
+    return reports.latest_transactions(attributed(spark, tables_dir), n)
 
 
 def name_normalised_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
