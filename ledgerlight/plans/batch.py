@@ -200,26 +200,38 @@ def reconcile_accounts_topic_table(spark: SparkSession, tables_dir: str) -> Data
     return checks.reconcile(versions.latest_accounts(inp.account_rows_decoded), inp.account_rows)
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` saved to the session's shared checkpoint folder, so that the valid and the
+    rejected half of a load read one copy instead of decoding and joining twice."""
+    return df.checkpoint(eager=True)
+
+
 def load_base_tables(spark: SparkSession, tables_dir: str, destination: str | None = None,
                      with_transactions: bool = True) -> dict[str, str]:
     """Load the topics into the stored tables, accounts first, with rejects beside them;
     a full load also writes the integrity report (``integrity_report``) beside them.
+    Transactions reference the accounts table as stored.
 
     Every table is replaced as a whole, so a rerun over the same input leaves the same
     tables. Returns the written paths by table name.
     """
     inp = Inputs(spark, tables_dir)
-    folder = destination or session.run_folder(spark, "load")
-    accounts, account_rejects = checks.load_accounts(inp.accounts)
-    plan = [("accounts", accounts), ("account_rejects", account_rejects)]
+    session.shared_dir(spark)
+    folder = sink_tables.new_load_folder(destination or session.run_folder(spark, "load"))
+    accounts, account_rejects = checks.load_accounts(inp.accounts, stage=_computed_once)
+    paths = {
+        "accounts": sink_tables.write_table(accounts, folder, "accounts"),
+        "account_rejects": sink_tables.write_table(account_rejects, folder, "account_rejects"),
+    }
     if with_transactions:
-        transactions, txn_rejects = checks.load_transactions(versions.latest_transactions(inp.transaction_rows), accounts)
-        plan += [
-            ("transactions", transactions),
-            ("transaction_rejects", txn_rejects),
-            ("integrity_summary", integrity_report(spark, tables_dir)),
-        ]
-    return sink_tables.write_tables(plan, folder)
+        stored_accounts = spark.read.parquet(paths["accounts"])
+        transactions, txn_rejects = checks.load_transactions(
+            versions.latest_transactions(inp.transaction_rows), stored_accounts, stage=_computed_once
+        )
+        paths["transactions"] = sink_tables.write_table(transactions, folder, "transactions")
+        paths["transaction_rejects"] = sink_tables.write_table(txn_rejects, folder, "transaction_rejects")
+        paths["integrity_summary"] = sink_tables.write_table(integrity_report(spark, tables_dir), folder, "integrity_summary")
+    return paths
 
 
 def load_accounts_table(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
