@@ -91,13 +91,13 @@ def top_accounts_by_volume(attributed: DataFrame, latest_accts: DataFrame, k: in
     """The k accounts with most transactions; the share divides by all result rows.
 
     Counting combines map-side, the top k is a bounded ordered take, and the total
-    is a scalar subquery, so no step gathers more than k rows or one partial count
-    per task.
+    is a scalar subquery summing the same per-account counts (the NULL account
+    included), so the result is counted once and no step gathers more than k rows
+    or one partial count per task.
     """
-    total = attributed.select(F.count(F.lit(1))).scalar()
-    counts = attributed.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("transactions")
-    )
+    per_account = attributed.groupBy("account_id").agg(F.count(F.lit(1)).alias("transactions"))
+    total = per_account.select(F.sum("transactions")).scalar()
+    counts = per_account.filter(F.col("account_id").isNotNull())
     top = counts.orderBy(F.desc("transactions"), F.asc("account_id")).limit(k)
     names = latest_accts.select("account_id", "account_name")
     ranked = top.join(names, "account_id", "left")
