@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlight.sources.topics import distinct_records
+
 ORDER = ["ingest_time", "msg_partition", "msg_offset"]
 NO_VALUE = np.iinfo(np.int64).min
 
@@ -95,12 +97,15 @@ def redelivery(log: DataFrame, decoded: DataFrame, key: str, topic: str) -> Data
     """How much of one topic is redelivered: copies, identical payloads, changed resends.
 
     Each figure is one aggregation; the single-row figures are combined as scalar
-    subqueries.
+    subqueries. Record and payload counts need only the raw bytes, so they read the
+    log with copies removed rather than the decoded records: decoding is the costly
+    step, and the optimizer cannot drop it from a count on its own.
     """
+    distinct = distinct_records(log)
     rows = log.select(F.count(F.lit(1))).scalar()
-    records = decoded.select(F.count(F.lit(1))).scalar()
+    records = distinct.select(F.count(F.lit(1))).scalar()
     same = (
-        decoded.filter(F.col("value").isNotNull() & (F.octet_length("value") > 0))
+        distinct.filter(F.col("value").isNotNull() & (F.octet_length("value") > 0))
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long"))
