@@ -40,12 +40,29 @@ def run_attribution_batch(spark: SparkSession, tables_dir: str, destination: str
     (``write_quarantine``) and ``attributed``, one row per transaction_id. Returns the
     written paths by table name.
     """
+    inp = Inputs(spark, tables_dir)
+    session.shared_dir(spark)
     folder = sink_tables.new_load_folder(destination or session.run_folder(spark, "attribution-batch"))
-    paths = write_quarantine(spark, tables_dir, folder)
-    paths["attributed"] = sink_tables.write_table(attributed(spark, tables_dir), folder, "attributed")
+    # Each log is decoded once: the typed rows (raw bytes kept only where a record is
+    # bad) are saved in the shared checkpoint folder, and both outputs read that copy.
+    txns = _computed_once(_bytes_if_bad(inp.transaction_rows))
+    accts = _computed_once(_bytes_if_bad(inp.account_rows_decoded))
+    paths = _write_quarantine_of(spark, _quarantine_of(txns, accts), folder)
+    paths["attributed"] = sink_tables.write_table(attr.attribution(txns, accts), folder, "attributed")
     return paths
 
 
+def _bytes_if_bad(decoded: DataFrame) -> DataFrame:
+    """Decoded log rows with the raw payload dropped from ok records, which no longer need it."""
+    return decoded.withColumn("value", F.when(F.col("status") != "ok", F.col("value")))
+
+
+def _quarantine_of(txns: DataFrame, accts: DataFrame) -> DataFrame:
+    """Bad records of both decoded logs, captured copies removed (copies are identical rows)."""
+    cols = ["topic", "msg_partition", "msg_offset", "ingest_time", "value", "status"]
+    return checks.quarantine(txns.select(*cols).unionByName(accts.select(*cols))).distinct()
+
+
 def attribution_batch(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """Run the batch job and return its result table as stored."""
     paths = run_attribution_batch(spark, tables_dir, destination)
@@ -103,7 +120,11 @@ def write_quarantine(spark: SparkSession, tables_dir: str, folder: str) -> dict[
     logs are decoded once for both. Returns the paths of ``quarantine`` and
     ``quarantine_counts``.
     """
-    quarantine = sink_tables.write_table(bad_records(spark, tables_dir), folder, "quarantine")
+    return _write_quarantine_of(spark, bad_records(spark, tables_dir), folder)
+
+
+def _write_quarantine_of(spark: SparkSession, bad: DataFrame, folder: str) -> dict[str, str]:
+    quarantine = sink_tables.write_table(bad, folder, "quarantine")
     counts = spark.read.parquet(quarantine).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
     return {"quarantine": quarantine, "quarantine_counts": sink_tables.write_table(counts, folder, "quarantine_counts")}
 
@@ -201,8 +222,9 @@ def reconcile_accounts_topic_table(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _computed_once(df: DataFrame) -> DataFrame:
-    """``df`` saved to the session's shared checkpoint folder, so that the valid and the
-    rejected half of a load read one copy instead of decoding and joining twice."""
+    """``df`` saved to the session's shared checkpoint folder, so that several outputs
+    (the valid and rejected halves of a load, the quarantine and the result of the
+    batch job) read one computed copy instead of decoding and joining again."""
     return df.checkpoint(eager=True)
 
 
