@@ -128,6 +128,16 @@ def mix_sources(
     )
 
 
+def in_mixed_order(documents: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """``documents`` with all rows and columns, sorted over the cluster by their place in the mix."""
+    places = mix_sources(documents, weights).select(
+        F.col("doc_id").alias("_mixed"), F.col("slot").alias("_slot"), F.col("source_position").alias("_position")
+    )
+    first = places.groupBy("_mixed").agg(F.min(F.struct("_slot", "_position")).alias("_place"))  # repeated rows
+    placed = documents.join(first, F.col("doc_id").eqNullSafe(F.col("_mixed")), "left")
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(*documents.columns)
+
+
 def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the sources of all of ``documents``."""
     return mix_sources(table(spark, tables_dir, "documents"))
