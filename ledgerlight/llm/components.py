@@ -11,26 +11,26 @@ from ledgerlight.llm.corpus import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, from edges ``a, b``.
 
-    In each round a node takes the smallest label among its neighbours, and then the label
-    of that label, so that long chains shrink by half. Labels only fall; when their sum stays
-    the same, they are final. Each round is written to the shared folder.
+    In each round every node joins its smallest neighbour, if that is smaller than itself,
+    and then the node that one has joined. Edges are redrawn between the nodes that remain,
+    equal ones merged, until none is left; the graph shrinks fast, and a dense group to a
+    single node at once. Each round is written to the shared folder.
     """
-    both = stored(
-        edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges"
-    )
-    labels = stored(
-        both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_lowest"))
-        .select("node", F.least("node", "_lowest").alias("component")),
-        "labels",
-    )
-    total = None
-    while total != (total := labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]):
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
-        lowest = near.agg(F.min("component").alias("_near")).join(labels, "node").select(
-            "node", F.least("component", "_near").alias("_label")
+    edges = stored(edges.select("a", "b").filter("a <> b").distinct(), "edges")
+    labels = None
+    while labels is None or not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        joined = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_lowest")).select(
+            "node", F.least("node", "_lowest").alias("_joined")
         )
-        onward = labels.select(F.col("node").alias("_label"), F.col("component").alias("_next"))
-        labels = stored(
-            lowest.join(onward, "_label", "left").select("node", F.least("_label", "_next").alias("component")), "labels"
-        )
-    return labels
+        onward = joined.select(F.col("node").alias("_joined"), F.col("_joined").alias("_next"))
+        moved = stored(joined.join(onward, "_joined").select("node", F.col("_next").alias("component")), "joined-nodes")
+        for end in ("a", "b"):
+            edges = edges.join(moved.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+        edges = stored(edges.select("a", "b").filter("a <> b").distinct(), "edges")
+        if labels is None:
+            labels = moved
+        else:
+            later = moved.select(F.col("node").alias("component"), F.col("component").alias("_later"))
+            labels = labels.join(later, "component", "left").select("node", F.coalesce("_later", "component").alias("component"))
+    return stored(labels, "components")
