@@ -29,9 +29,12 @@ def split_words(text: str) -> list[str]:
 
 
 def ngram_buckets(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(word number, bucket) of every character n-gram of ``<word>``, in no special order."""
-    codes = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+    """(word number, bucket) of every character n-gram of ``<word>``, in no special order.
+
+    Every word has at least one; the empty word counts as a blank.
+    """
+    codes = np.frombuffer("".join(f"<{word or ' '}>" for word in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), [max(1, len(word)) + 2 for word in words])
     owners, buckets = [], []
     mixed = np.zeros(len(codes), np.uint64)
     for n in range(1, max(NGRAMS) + 1):
@@ -50,6 +53,36 @@ def _word_means(count: int, owners: np.ndarray, values: np.ndarray) -> np.ndarra
     return np.bincount(owners, values, count) / np.maximum(np.bincount(owners, minlength=count), 1)
 
 
+class WordNgrams:
+    """The n-grams of many words, word after word, in parts that bound the memory for temporaries."""
+
+    PART = 20_000
+
+    def __init__(self, words: list[str]):
+        self._buckets, grams = [], []
+        for begin in range(0, len(words), self.PART):
+            part = words[begin : begin + self.PART]
+            owners, found = ngram_buckets(part)
+            self._buckets.append(found[np.argsort(owners, kind="stable")].astype(np.int32))
+            grams.append(np.bincount(owners, minlength=len(part)))
+        self.counts = np.concatenate(grams)
+        self._firsts = [np.cumsum(one) - one for one in grams]
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """Buckets of the n-grams of the given words, in their order."""
+        return np.concatenate([
+            self._buckets[word // self.PART][first : first + count]
+            for word, first, count in zip(
+                words.tolist(), (self._firsts[w // self.PART][w % self.PART] for w in words.tolist()), self.counts[words].tolist()
+            )
+        ])
+
+    def means(self, bucket_scores: np.ndarray) -> np.ndarray:
+        """The mean score of the n-grams of every word."""
+        sums = [np.add.reduceat(bucket_scores[b], first) for b, first in zip(self._buckets, self._firsts)]
+        return np.concatenate(sums) / self.counts
+
+
 @dataclass
 class SubwordModel:
     """The trained layers folded into one number per n-gram bucket, plus the bias."""
@@ -88,24 +121,28 @@ class Scorer:
 
 
 def train(
-    texts: Iterable[str], labels: Sequence[int], width: int = 8, epochs: int = 24, warm_up: int = 10,
+    examples: Iterable[tuple[str, int]], width: int = 8, epochs: int = 24, warm_up: int = 10,
     batch: int = 64, rate: float = 0.2, seed: int = 7,
 ) -> SubwordModel:
-    """Fit embeddings and softmax layer by Adagrad on one passage per document and step."""
+    """Fit embeddings and softmax layer by Adagrad on one passage per document and step.
+
+    ``examples`` are texts with their labels, 0 or 1, read once; only word numbers are kept.
+    """
     rng = np.random.default_rng(seed)
-    labels = np.asarray(labels, dtype=np.int64)
     number: dict[str, int] = {}
-    per_doc = [np.array([number.setdefault(w, len(number)) for w in split_words(text) or [""]]) for text in texts]
+    per_doc, marks = [], []
+    for text, label in examples:
+        numbers = [number.setdefault(word, len(number)) for word in split_words(text) or [""]]
+        per_doc.append(np.array(numbers, dtype=np.int32))
+        marks.append(label)
+    labels = np.array(marks, dtype=np.int64)
     buckets_in_use = 1 << BUCKET_BITS
-    embeddings = rng.normal(0, 0.1, (buckets_in_use, width))
+    embeddings = rng.normal(0, 0.1, (buckets_in_use, width)).astype(np.float32)
     layer, bias = rng.normal(0, 0.1, (2, width)), np.zeros(2)
     if len(per_doc) == 0 or len(set(labels.tolist())) < 2:
         return SubwordModel(np.zeros(buckets_in_use), -1.0)  # nothing to tell apart
-    owners, buckets = ngram_buckets(list(number))
-    order = np.argsort(owners, kind="stable")
-    owners, buckets = owners[order], buckets[order]
-    grams = np.bincount(owners, minlength=len(number))
-    first_gram = np.cumsum(grams) - grams
+    ngrams = WordNgrams(list(number))
+    grams = ngrams.counts
     words = np.concatenate(per_doc)
     doc_sizes = np.array([len(d) for d in per_doc])
     doc_starts = np.cumsum(doc_sizes) - doc_sizes
@@ -125,7 +162,7 @@ def train(
         wanted = labels[of_doc[chosen]]
         at = words[spans(starts[chosen], sizes[chosen])]
         passage_of_word = np.repeat(np.arange(len(chosen)), sizes[chosen])
-        ids = buckets[spans(first_gram[at], grams[at])]
+        ids = ngrams.of(at)
         passage = np.repeat(passage_of_word, grams[at])
         part = np.repeat(1 / (np.maximum(grams[at], 1) * PASSAGE_WORDS), grams[at])
         hidden = np.stack([np.bincount(passage, embeddings[ids, k] * part, len(chosen)) for k in range(width)], axis=1)
@@ -149,7 +186,7 @@ def train(
     for epoch in range(epochs):
         chosen = first_passage + rng.integers(0, passages)
         if epoch >= warm_up:
-            by_word = _word_means(len(number), owners, folded()[buckets])
+            by_word = ngrams.means(folded())
             value = np.add.reduceat(by_word[words], starts) / PASSAGE_WORDS
             worst = np.lexsort((value, of_doc))[first_passage + passages - 1]
             chosen = np.concatenate([worst, chosen[labels == 0]])

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.corpus import table, texts
 from ledgerlight.llm.subword_model import Scorer, SubwordModel, train
 
-TOXIC_SAMPLE, CLEAN_SAMPLE = 3000, 6000
-SAMPLE_CHARS = 40_000_000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000
+SAMPLE_CHARS = 20_000_000
 TEXTS_AT_ONCE = 200
 THRESHOLD = 0.7
 
@@ -37,13 +37,16 @@ def fit(documents: DataFrame, labels: DataFrame, toxic: int = TOXIC_SAMPLE, clea
     drawn = F.xxhash64("doc_id")
     sample = [known.filter(F.col("_label") == label).orderBy(drawn).limit(size) for label, size in ((1, toxic), (0, clean))]
     chosen = F.broadcast(sample[0].unionByName(sample[1]))  # at most toxic + clean rows
-    seen, bodies, marks = 0, [], []
-    for row in texts(documents).join(chosen, "doc_id").toLocalIterator():
-        if seen < SAMPLE_CHARS:
+    rows = texts(documents).join(chosen, "doc_id").toLocalIterator()
+
+    def examples() -> Iterator[tuple[str, int]]:
+        seen = 0
+        for row in rows:
             seen += len(row.text)
-            bodies.append(row.text)
-            marks.append(row["_label"])
-    return train(bodies, marks)
+            if seen <= SAMPLE_CHARS:
+                yield row.text, row["_label"]
+
+    return train(examples())
 
 
 def score_documents(documents: DataFrame, model: SubwordModel, text: str = "text", score: str = "score") -> DataFrame:
