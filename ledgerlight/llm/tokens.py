@@ -18,7 +18,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-MAX_WORDS = 800_000
+MAX_WORDS = 500_000
 
 _WORD_END = "0-9A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _UNUSUAL = re.compile(rf" (?=\s)| \Z|[^{_WORD_END}][.,]|\x00")
