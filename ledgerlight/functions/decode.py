@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+END_MARK = "_end"
 
 TRANSACTION_FIELDS = [
     "transaction_id",
@@ -36,21 +36,26 @@ ACCOUNT_FIELDS = ["account_id", "account_name", "email", "account_type", "balanc
 MONEY = T.DecimalType(15, 2)
 
 # Event times on the wire: a space separator and an optional fraction of a second.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
 
 
-def _text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(name, T.StringType()) for name in fields]
-        + [T.StructField(CORRUPT, T.StringType())]
-    )
+def _only_object(text: Column, fields: list[str]) -> Column:
+    """The fields of a payload that is exactly one JSON object, as text; NULL for any other.
+
+    The parser stops at the end of the first value, so text behind an object would go
+    unseen. The payload is therefore parsed as the first of two array elements, the
+    second a mark: whatever follows the object breaks the array or adds an element.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*fields, END_MARK]]))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')), schema, JSON_OPTIONS)
+    alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1))[END_MARK] == "1")
+    return F.when(alone, F.get(elements, F.lit(0)))
 
 
 def payload_text(value: Column) -> Column:
@@ -68,7 +73,7 @@ def to_event_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with an optional fraction cut to milliseconds."""
     well_formed = text.rlike(EVENT_TIME_PATTERN)
     seconds = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
-    millis = F.rpad(F.substring(F.regexp_extract(text, r"\.(\d+)$", 1), 1, 3), 3, "0")
+    millis = F.rpad(F.substring(F.regexp_extract(text, r"\.(\d+)\z", 1), 1, 3), 3, "0")
     exact = F.timestamp_millis(F.unix_millis(seconds) + millis.cast("long"))
     return F.when(well_formed, exact)
 
@@ -86,7 +91,7 @@ def _parsed_once(records: DataFrame, parsed: Column, name: str) -> DataFrame:
 def _status(value: Column, parsed: Column, bad: Column, missing: Column) -> Column:
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
-        .when(parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit("malformed"))
+        .when(parsed.isNull(), F.lit("malformed"))
         .when(bad, F.lit("bad_field"))
         .when(missing, F.lit("missing_key"))
         .otherwise(F.lit("ok"))
@@ -98,7 +103,7 @@ def decode_transaction_columns(records: DataFrame) -> DataFrame:
 
     Row-wise only, so it serves batch and streaming reads alike.
     """
-    parsed = F.from_json(payload_text(F.col("value")), _text_schema(TRANSACTION_FIELDS), JSON_OPTIONS)
+    parsed = _only_object(payload_text(F.col("value")), TRANSACTION_FIELDS)
     j = "_payload"
     amount_text = F.col(f"{j}.amount")
     time_text = F.col(f"{j}.datetime_occured")
@@ -134,7 +139,7 @@ def decode_account_columns(records: DataFrame) -> DataFrame:
 
     ``created_at`` and any other undeclared field are ignored.
     """
-    parsed = F.from_json(payload_text(F.col("value")), _text_schema(ACCOUNT_FIELDS), JSON_OPTIONS)
+    parsed = _only_object(payload_text(F.col("value")), ACCOUNT_FIELDS)
     j = "_payload"
     balance_text = F.col(f"{j}.balance")
     balance = to_money(balance_text)

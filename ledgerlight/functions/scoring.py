@@ -59,10 +59,17 @@ def rule_failed(points: int = 25) -> Column:
     return Rule("failed", "transaction_status", "=", "Failed", points).points_column()
 
 
+# Above this many rules, one nested addition each would overflow the planner's stack.
+LONG_RULE_TABLE = 100
+
+
 def raw_score(rules=DEFAULT_RULES) -> Column:
+    points = [rule.points_column() for rule in rules]
+    if len(points) > LONG_RULE_TABLE:
+        return F.aggregate(F.array(*points), F.lit(0), lambda total, one: total + one).cast("int")
     total = F.lit(0)
-    for rule in rules:
-        total = total + rule.points_column()
+    for one in points:
+        total = total + one
     return total.cast("int")
 
 

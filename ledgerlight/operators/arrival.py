@@ -39,7 +39,9 @@ def exclusive_running_max(df: DataFrame, order: list[str], value: str, slices: i
             out["_before"] = pd.array(np.where(before == NO_VALUE, None, before), dtype="Int64")
             yield out
 
-    keyed = df.withColumn("_v", F.unix_micros(value))
+    # Timestamps pass through pandas as microseconds: its own type ends in 1677 and 2262.
+    stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    keyed = df.withColumn("_v", F.unix_micros(value)).withColumns({c: F.unix_micros(c) for c in stamps})
     ordered = (
         keyed.repartitionByRange(slices, *order)
         .sortWithinPartitions(*order)
@@ -57,7 +59,9 @@ def exclusive_running_max(df: DataFrame, order: list[str], value: str, slices: i
     # One row per range slice: the broadcast side is bounded by ``slices``.
     joined = scanned.join(F.broadcast(prefix), "_slice", "left")
     best = F.greatest(F.col("_before"), F.col("_prefix"))
-    return joined.withColumn("max_before", F.timestamp_micros(best)).drop("_v", "_before", "_prefix", "_slice")
+    return joined.withColumn("max_before", F.timestamp_micros(best)).withColumns(
+        {c: F.timestamp_micros(c) for c in stamps}
+    ).drop("_v", "_before", "_prefix", "_slice")
 
 
 def late_records(ok_txns: DataFrame, delay_seconds: int = 15, slices: int = 8) -> DataFrame:

@@ -11,7 +11,8 @@ an aggregation, so the split is done here explicitly:
    rows, a proven size bound, so it is broadcast. It is a top-k inside the same
    plan: no separate pass over the input counts the total first;
 3. a hot key's fact rows are spread over ``buckets`` buckets by a hash of another
-   column; its dimension rows are copied to every bucket. Other keys keep bucket 0;
+   column; its dimension rows are copied to every bucket. Rows without a key match
+   nothing and are spread the same way. Other keys keep bucket 0;
 4. the join runs on (key, bucket), so every fact row still meets every dimension row
    of its key exactly once.
 """
@@ -42,7 +43,7 @@ def salted_sides(fact: DataFrame, dim: DataFrame, key: str, spread_by: str, buck
     spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int")
     salted_fact = (
         fact.join(hot, key, "left")
-        .withColumn(BUCKET, F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
+        .withColumn(BUCKET, F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0)))
         .drop("_hot")
     )
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))

@@ -20,7 +20,6 @@ from ledgerlight.sinks import tables as sink_tables
 from ledgerlight.sources.topics import ACCOUNTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records
 
 # Rules become one column expression each, so their number is bounded.
-MAX_RULES = 1000
 
 DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTION_FIELDS, "status"]
 DECODED_ACCT_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *ACCOUNT_FIELDS, "status"]
@@ -344,10 +343,7 @@ def score_with_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     turned into column expressions, so scoring stays one projection.
     """
     inp = Inputs(spark, tables_dir)
-    active = inp.score_rules.filter("active").limit(MAX_RULES + 1).collect()
-    if len(active) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} active rules; a rule table is configuration, not data")
-    rules = rules_from_rows(active)
+    rules = rules_from_rows(inp.score_rules.filter("active").collect())
     return reports.score_with_rules(_latest_txns(inp), rules)
 
 
@@ -358,9 +354,7 @@ def rule_change_impact(spark: SparkSession, tables_dir: str, proposed: list | No
     shows what enabling the dormant rules would do.
     """
     inp = Inputs(spark, tables_dir)
-    rows = inp.score_rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; a rule table is configuration, not data")
+    rows = inp.score_rules.collect()
     current = rules_from_rows(rows)
     candidate = proposed if proposed is not None else rules_from_rows([{**r.asDict(), "active": True} for r in rows])
     return reports.rule_change_impact(_latest_txns(inp), current, candidate)
