@@ -18,10 +18,11 @@ from collections.abc import Iterable
 
 import numpy as np
 
-MAX_WORDS = 500_000
+MAX_WORDS = 250_000
 
 _WORD_END = "0-9A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _UNUSUAL = re.compile(rf" (?=\s)| \Z|[^{_WORD_END}][.,]|\x00")
+_PLAIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _CUTS = re.compile(rf"(?= \S)|(?<=[{_WORD_END}])(?=[.,])")
 
 
@@ -32,33 +33,58 @@ def words_of(text: str) -> list[str]:
     return text.replace(" ", "\x00 ").replace(".", "\x00.").replace(",", "\x00,").split("\x00")
 
 
+def _byte_alphabet() -> dict[int, int]:
+    """The characters by which byte-level tokenizers write bytes, as a table for ``str.translate``."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in shown)}
+
+
 class TextEncoder:
     """Encodes texts to their ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer_json`` is the content of the tokenizer file, so that executors need no
-    copy of it. Control strings inside a text count as ordinary text. At most
-    ``max_words`` words are remembered; then the memory starts afresh.
+    copy of it; it must be a byte-level tokenizer. Control strings inside a text count as
+    ordinary text. New words of Latin letters only cannot be split or changed by the steps
+    before the tokenizer's merges, but for case and the space, and go to the merges directly.
+
+    Words are remembered in two generations of at most ``max_words``. When the younger is
+    full it becomes the older, from which words that occur again are taken over.
     """
 
     def __init__(self, tokenizer_json: str, max_words: int = MAX_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._whole = Tokenizer.from_str(tokenizer_json)
+        self._whole.encode_special_tokens = True
+        self._merges = Tokenizer(self._whole.model)
+        self._folds = self._whole.encode(" A", add_special_tokens=False).ids == self._whole.encode("a", add_special_tokens=False).ids
+        self._alphabet = _byte_alphabet()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._max_words = max_words
 
+    def _learn(self, words: list[str]) -> None:
+        plain, other = [], []
+        for word in words:
+            (plain if _PLAIN.fullmatch(word) else other).append(word)
+        forms = [word.lstrip(" ").lower() for word in plain] if self._folds else plain
+        spelled = [form.encode().decode("latin-1").translate(self._alphabet) for form in forms]
+        for tokenizer, group, inputs in ((self._merges, plain, spelled), (self._whole, other, other)):
+            for word, found in zip(group, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
+                self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
     def encode(self, batch: Iterable[str]) -> Iterable[bytes]:
         for text in batch:
             words = words_of(text)
-            new = list(set(words).difference(self._known))
-            if new:
-                if len(self._known) + len(new) > self._max_words:
-                    self._known.clear()
-                    new = list(set(words))
-                for word, ids in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self._known[word] = np.array(ids.ids, dtype="<u4").tobytes()
+            missing = set(words).difference(self._known)
+            if missing:
+                if len(self._known) + len(missing) > self._max_words:
+                    self._older, self._known = self._known, {}
+                    missing = set(words)
+                again = {word: self._older[word] for word in missing if word in self._older}
+                self._known.update(again)
+                self._learn(list(missing.difference(again)))
             yield b"".join(map(self._known.__getitem__, words))
 
 
