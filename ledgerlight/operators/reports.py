@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlight.functions.scoring import DEFAULT_RULES, holding_rule_names, raw_score, risk_cap
+from ledgerlight.functions.scoring import DEFAULT_RULES, holding_rule_names, raw_score, risk_cap, risk_score
 from ledgerlight.operators.joins import balanced_left_join
 
 TOTAL = T.DecimalType(25, 2)
@@ -181,9 +181,10 @@ def status_transition_counts(status_history: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_transactions(attributed: DataFrame, latest_accts: DataFrame) -> DataFrame:
-    known = latest_accts.select("account_id", F.lit(True).alias("_known"))
-    rows = attributed.filter(F.col("account_name").isNull()).join(known, "account_id", "left")
+def unmatched_transactions(latest_txns: DataFrame, latest_accts: DataFrame) -> DataFrame:
+    """Transactions that get no account name, and why; one balanced join serves both."""
+    known = latest_accts.select("account_id", "account_name", F.lit(True).alias("_known"))
+    rows = balanced_left_join(latest_txns, known, "account_id", "transaction_id").filter(F.col("account_name").isNull())
     reason = (
         F.when(F.col("account_id").isNull(), F.lit("no_account_id"))
         .when(F.col("_known").isNull(), F.lit("unknown_account"))
@@ -192,11 +193,14 @@ def unmatched_transactions(attributed: DataFrame, latest_accts: DataFrame) -> Da
     return rows.select("transaction_id", "account_id", reason.alias("reason"))
 
 
-def latest_transactions(attributed: DataFrame, n: int = 5) -> DataFrame:
-    """The n newest rows by event time (NULL first), ties by transaction_id."""
+def latest_transactions(latest_txns: DataFrame, latest_accts: DataFrame, n: int = 5) -> DataFrame:
+    """The n newest rows by event time (NULL first), ties by transaction_id.
+
+    The n transactions are taken first, so only they are scored and joined.
+    """
     order = [F.desc_nulls_first("datetime_occured"), F.asc("transaction_id")]
-    top = attributed.orderBy(*order).limit(n)
-    return top.select(
+    top = latest_txns.orderBy(*order).limit(n).withColumn("risk_score", risk_score())
+    return top.join(latest_accts.select("account_id", "account_name"), "account_id", "left").select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "transaction_id", "account_id", "account_name", "amount", "risk_score",
     )

@@ -419,14 +419,13 @@ def pending_backlog(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows still without an account name, and why."""
     inp = Inputs(spark, tables_dir)
-    return reports.unmatched_transactions(
-        attr.attribution(inp.transaction_rows, inp.account_rows_decoded), versions.latest_accounts(inp.account_rows_decoded)
-    )
+    return reports.unmatched_transactions(_latest_txns(inp), versions.latest_accounts(inp.account_rows_decoded))
 
 
 def latest_transactions(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The n newest enriched transactions by event time."""
-    return reports.latest_transactions(attributed(spark, tables_dir), n)
+    inp = Inputs(spark, tables_dir)
+    return reports.latest_transactions(_latest_txns(inp), versions.latest_accounts(inp.account_rows_decoded), n)
 
 
 def name_normalised_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,16 +492,16 @@ def publish_accounts(spark: SparkSession, tables_dir: str, destination: str | No
     """Encode stored accounts as accounts-topic messages, write them, and read them back."""
     inp = Inputs(spark, tables_dir)
     folder = destination or f"{session.run_folder(spark, 'publish-accounts')}/messages"
-    messages.publish(messages.account_messages(inp.account_rows), folder, ACCOUNTS_TOPIC)
-    return messages.read_published(spark, folder, "account_id")
+    written = messages.publish(messages.account_messages(inp.account_rows), folder, ACCOUNTS_TOPIC)
+    return messages.read_published(spark, written, "account_id")
 
 
 def republish_clean_transactions(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """Re-emit the latest valid version of every transaction as canonical messages."""
     inp = Inputs(spark, tables_dir)
     folder = destination or f"{session.run_folder(spark, 'republish-transactions')}/messages"
-    messages.publish(messages.transaction_messages(_latest_txns(inp)), folder, TRANSACTIONS_TOPIC)
-    return messages.read_published(spark, folder, "transaction_id")
+    written = messages.publish(messages.transaction_messages(_latest_txns(inp)), folder, TRANSACTIONS_TOPIC)
+    return messages.read_published(spark, written, "transaction_id")
 
 
 def monitoring_dashboard(spark: SparkSession, tables_dir: str, every: str = "1 minute") -> DataFrame:

@@ -46,7 +46,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
@@ -67,7 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not _is_local(spark):
+    if not is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,23 +49,22 @@ def transaction_messages(latest_txns: DataFrame) -> DataFrame:
     return latest_txns.select("transaction_id", encode(fields).alias("value"))
 
 
-def publish(messages: DataFrame, destination: str, topic: str, bootstrap_servers: str | None = None) -> None:
-    """Send (key, value) messages to a broker topic, or append them to a folder.
+def publish(messages: DataFrame, destination: str, topic: str) -> str:
+    """Write (key, value) messages to a new folder under ``destination``; returns that folder."""
+    folder = f"{destination.rstrip('/')}/messages-{uuid.uuid4().hex}"
+    _keyed(messages).withColumn("topic", F.lit(topic)).write.parquet(folder)
+    return folder
+
+
+def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send (key, value) messages to a broker topic; needs the Kafka connector on the class path."""
+    writer = _keyed(messages).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    writer.option("topic", topic).save()
+
 
-    With ``bootstrap_servers`` the Kafka connector must be on the class path.
-    """
-    key_column = messages.columns[0]
-    out = messages.select(F.col(key_column).cast("string").alias("key"), "value")
-    if bootstrap_servers:
-        (
-            out.write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .save()
-        )
-    else:
-        out.withColumn("topic", F.lit(topic)).write.mode("append").parquet(destination)
+def _keyed(messages: DataFrame) -> DataFrame:
+    return messages.select(F.col(messages.columns[0]).cast("string").alias("key"), "value")
 
 
-def read_published(spark, destination: str, key_name: str) -> DataFrame:
-    return spark.read.parquet(destination).select(F.col("key").alias(key_name), "value")
+def read_published(spark, folder: str, key_name: str) -> DataFrame:
+    return spark.read.parquet(folder).select(F.col("key").alias(key_name), "value")

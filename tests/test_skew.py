@@ -24,14 +24,20 @@ def test_hot_account_is_spread_over_buckets(spark):
     txn_log, acct_log, hot_id, hot_rows = _skewed_logs(spark)
     txns = latest_transactions(decoded_transactions(txn_log))
     accts = latest_accounts(decoded_accounts(acct_log), ["account_name"])
-    hot_list = [r.account_id for r in hot_keys(txns, "account_id", 8).collect()]
     fact, dim = salted_sides(txns, accts, "account_id", "transaction_id", 8)
     per_task = Counter((r.account_id, r._bucket) for r in fact.select("account_id", "_bucket").collect())
     hot_loads = [n for (k, _), n in per_task.items() if k == hot_id]
-    assert hot_rows >= 2000 and len(hot_loads) == 8 and max(hot_loads) < hot_rows / 8 * 1.5
+    assert hot_rows >= 2000 and len(hot_loads) >= 3 and max(hot_loads) < 6000 / 8 * 1.2
     copies = Counter(r.account_id for r in dim.select("account_id").collect())
-    assert copies[hot_id] == 8
-    assert all(n == (8 if k in hot_list else 1) for k, n in copies.items())
+    assert copies[hot_id] == len(hot_loads) and len(copies) == accts.count()
+
+
+def test_copies_stay_near_the_number_of_accounts(spark):
+    txn_log, acct_log, _, _ = _skewed_logs(spark)
+    txns = latest_transactions(decoded_transactions(txn_log))
+    accts = latest_accounts(decoded_accounts(acct_log), ["account_name"])
+    _, dim = salted_sides(txns, accts, "account_id", "transaction_id", 1000)
+    assert accts.count() < dim.count() <= accts.count() + 2 * 1000
 
 
 def test_hot_keys_are_the_busiest_and_bounded(spark):

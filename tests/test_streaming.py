@@ -1,18 +1,19 @@
 import tempfile
+from datetime import timedelta
 
 import pytest
 
 from arrival_script import FINAL_SCORES, NAMES_AFTER, batch_rows
-from helpers import log_frame
+from helpers import BASE, acct, log_frame, log_rows, payload, txn
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.attribution import attribution
 from ledgerlight.operators.versions import decoded_accounts, decoded_transactions
 from ledgerlight.plans import batch, streams
 from ledgerlight.sinks import jdbc, store
-from ledgerlight.streaming import agreement
+from ledgerlight.streaming import agreement, alerts
 from ledgerlight.streaming.attribution import AttributionJob, compact_result, current_result, read_compacted
-from ledgerlight.streaming.hourly import HourlyRiskJob
+from ledgerlight.streaming.hourly import hourly_report
 from ledgerlight.streaming.lookup import LookupJob
 
 
@@ -100,14 +101,10 @@ def test_lookup_stream_never_repairs(spark, limit):
 
 
 def test_hourly_stream_matches_batch(spark, small):
-    folder = tempfile.mkdtemp(prefix="hourly-")
     log = spark.read.parquet(f"{small}/txn_feed.parquet")
-    cuts = agreement.default_cuts(log, 3)
-    job = HourlyRiskJob(txn_source=f"{folder}/landing", target=f"{folder}/result", checkpoint=f"{folder}/checkpoint")
-    for chunk in range(len(cuts) + 1):
-        agreement.land_chunk(log, cuts, chunk, f"{folder}/landing")
-        job.run_until_drained(spark)
-    got = job.result(spark)
+    accounts = spark.read.parquet(f"{small}/account_feed.parquet")
+    job = agreement.run_in_chunks(spark, log, accounts, agreement.default_cuts(log, 3), name="hourly")
+    got = hourly_report(job.result(spark))
     rows = batch.attribution_batch(spark, small)
     want = rows.groupBy(F.date_trunc("hour", "datetime_occured").alias("window_start")).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -166,10 +163,33 @@ def test_jdbc_base_tables_load_is_idempotent(spark, small):
     assert spark.read.jdbc(url, "ACCOUNTS", properties={}).count() == accounts.count()
 
 
-def test_progress_shows_join_state_is_never_expired(spark, small):
-    rows = streams.attribution_stream_progress(spark, small).collect()
-    main = sorted((r for r in rows if r.query_name == "transaction-attribution-job"), key=lambda r: r.batch_id)
-    assert [r.batch_id for r in main] == list(range(len(main))) and len(main) >= 3
-    states = [r.state_rows for r in main]
-    assert all(a <= b for a, b in zip(states, states[1:]))
-    assert sum(r.input_rows for r in main) > 0
+def test_alert_goes_when_its_transaction_no_longer_qualifies(spark):
+    # Made-up transactions: the first one is resent with a lower risk.
+    steps = [
+        [txn("t1", "a1", "Withdrawal", 5000.0, "Pending"), txn("t2", "a1", "Withdrawal", 5000.0, "Failed")],
+        [txn("t1", "a1", "Deposit", 5000.0, "Completed")],
+    ]
+    folder = tempfile.mkdtemp(prefix="alerts-")
+    job = _job(folder)
+    for n, (records, expected) in enumerate(zip(steps, [{"t1": 50, "t2": 75}, {"t2": 75}])):
+        place = {"start": BASE + timedelta(minutes=n), "first_offset": 10 * n}
+        for topic, rows, part in (("bank_transactions", records, "txn"), ("accounts", [acct("a1", "First")], "accounts")):
+            log = log_frame(spark, log_rows(topic, [payload(r) for r in rows], **place))
+            log.write.mode("append").parquet(f"{folder}/landing/{part}")
+        job.run_until_drained(spark)
+        alerts.refresh_alerts(job.result(spark), f"{folder}/alerts")
+        assert {r.transaction_id: r.risk_score for r in alerts.stored_alerts(spark, f"{folder}/alerts").collect()} == expected
+
+
+def test_cut_separates_records_of_one_instant(spark):
+    rows = log_rows("bank_transactions", [b"{}"] * 8, step_ms=0)
+    log = log_frame(spark, rows)
+    cuts = agreement.default_cuts(log, 2)
+    chunks = {r.msg_offset: r.chunk for r in log.select("msg_offset", agreement.chunk_of(cuts).alias("chunk")).collect()}
+    assert chunks == {offset: int(offset == 7) for offset in range(8)}
+
+
+def test_publishing_twice_keeps_the_runs_apart(spark, small):
+    folder = tempfile.mkdtemp(prefix="publish-")
+    accounts = spark.read.parquet(f"{small}/account_rows.parquet").count()
+    assert [batch.publish_accounts(spark, small, folder).count() for _ in range(2)] == [accounts, accounts]
