@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlight import session
 from ledgerlight.sources.topics import distinct_records
 
 ORDER = ["ingest_time", "msg_partition", "msg_offset"]
@@ -48,11 +49,9 @@ def exclusive_running_max(df: DataFrame, order: list[str], value: str, slices: i
         .withColumn("_slice", F.spark_partition_id())
     )
     schema = T.StructType(ordered.schema.fields + [T.StructField("_before", T.LongType())])
-    scanned = ordered.mapInPandas(slice_running_max, schema)
-    # The slice maxima are read from the scan's output on purpose: both branches then
-    # hold the same range shuffle, which Spark runs once and shares, so they agree on
-    # the slice numbers. A branch with fewer columns would get its own shuffle, with
-    # range bounds sampled afresh.
+    # Stored once, so the slice maxima and the rows come from one scan of the same slices.
+    session.shared_dir(df.sparkSession)
+    scanned = ordered.mapInPandas(slice_running_max, schema).checkpoint()
     maxima = scanned.groupBy("_slice").agg(F.max("_v").alias("_slice_max"))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     prefix = maxima.select("_slice", F.max("_slice_max").over(earlier).alias("_prefix"))

@@ -9,12 +9,12 @@ single account row is copied to each of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.scoring import DEFAULT_CAP, DEFAULT_RULES, risk_score
-from ledgerlight.operators.joins import balanced_left_join
-from ledgerlight.operators.versions import latest_accounts, latest_transactions, ok_records
+from ledgerlight.operators.joins import BUCKET, balanced_left_join, salted_sides
+from ledgerlight.operators.versions import account_history, latest_accounts, latest_transactions, ok_records
 
 RESULT_COLUMNS = [
     "transaction_id",
@@ -84,6 +84,31 @@ def enrich_left_join(decoded_txns: DataFrame, decoded_accts: DataFrame) -> DataF
     )
 
 
+def point_in_time_attribution(decoded_txns: DataFrame, decoded_accts: DataFrame) -> DataFrame:
+    """Each transaction with the account version that was known when it occurred.
+
+    Transactions and account versions are put in one order of time per account, and each
+    transaction takes the last version before it. No pair of the two is ever formed; a busy
+    account's transactions are spread over several tasks, each with a copy of its versions.
+    """
+    known = ["account_version", "account_name", "email", "account_type", "balance"]
+    history = account_history(decoded_accts).withColumnRenamed("version", "account_version")
+    versions = history.select("account_id", F.col("valid_from").alias("_at"), F.struct(*known).alias("_known"))
+    txns = latest_transactions(decoded_txns).withColumn("_at", F.col("datetime_occured"))
+    buckets = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    txns, versions = salted_sides(txns, versions, "account_id", "transaction_id", buckets)
+    is_txn = F.col("transaction_id").isNotNull()
+    in_time = Window.partitionBy("account_id", BUCKET).orderBy("_at", is_txn, "_known.account_version")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        txns.unionByName(versions, allowMissingColumns=True)
+        .withColumn("_known", F.last("_known", ignorenulls=True).over(so_far))
+        .filter(is_txn)
+        .withColumn("risk_score", risk_score())
+        .select("transaction_id", "account_id", "datetime_occured", "amount", "currency", "risk_score", "_known.*")
+    )
+
+
 def conform_to_sink(attributed: DataFrame) -> DataFrame:
     """Sink column order and types: the INT score is stored as DECIMAL(5,2)."""
     return attributed.select(

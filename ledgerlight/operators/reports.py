@@ -70,8 +70,9 @@ def risk_score_distribution(attributed: DataFrame) -> DataFrame:
     )
 
 
-def account_risk_summary(attributed: DataFrame, latest_accts: DataFrame) -> DataFrame:
-    per_account = attributed.groupBy("account_id").agg(
+def account_risk_summary(latest_txns: DataFrame, latest_accts: DataFrame) -> DataFrame:
+    """Activity, amounts and risk per account; only the grouped rows are joined to names."""
+    per_account = latest_txns.withColumn("risk_score", risk_score()).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         _total_amount().alias("total_amount"),
         F.avg("risk_score").alias("avg_score"),
@@ -87,15 +88,15 @@ def account_risk_summary(attributed: DataFrame, latest_accts: DataFrame) -> Data
     )
 
 
-def top_accounts_by_volume(attributed: DataFrame, latest_accts: DataFrame, k: int = 20) -> DataFrame:
-    """The k accounts with most transactions; the share divides by all result rows.
+def top_accounts_by_volume(latest_txns: DataFrame, latest_accts: DataFrame, k: int = 20) -> DataFrame:
+    """The k accounts with most transactions; the share divides by all transactions.
 
     Counting combines map-side, the top k is a bounded ordered take, and the total
     is a scalar subquery summing the same per-account counts (the NULL account
-    included), so the result is counted once and no step gathers more than k rows
+    included), so the rows are counted once and no step gathers more than k rows
     or one partial count per task.
     """
-    per_account = attributed.groupBy("account_id").agg(F.count(F.lit(1)).alias("transactions"))
+    per_account = latest_txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("transactions"))
     total = per_account.select(F.sum("transactions")).scalar()
     counts = per_account.filter(F.col("account_id").isNotNull())
     top = counts.orderBy(F.desc("transactions"), F.asc("account_id")).limit(k)
@@ -225,14 +226,12 @@ def normalised_name(names: F.Column) -> F.Column:
     return normalise(names)
 
 
-def name_normalised_matching(latest_accts: DataFrame, attributed: DataFrame) -> DataFrame:
-    """Accounts whose current name is not in normal form, with how many result rows carry it."""
+def name_normalised_matching(latest_accts: DataFrame, latest_txns: DataFrame) -> DataFrame:
+    """Accounts whose current name is not in normal form, with how many transactions get it."""
     named = latest_accts.filter(F.col("account_name").isNotNull()).select(
         "account_id", "account_name", normalised_name(F.col("account_name")).alias("normalised_name")
     ).filter(F.col("account_name") != F.col("normalised_name"))
-    carried = attributed.filter(F.col("account_name").isNotNull()).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("affected")
-    )
+    carried = latest_txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("affected"))
     return named.join(carried, "account_id", "left").select(
         "account_id", "account_name", "normalised_name", F.coalesce("affected", F.lit(0)).alias("affected")
     )

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from ledgerlight import session
 from ledgerlight.functions.decode import ACCOUNT_FIELDS, TRANSACTION_FIELDS
 from ledgerlight.functions.scoring import rules_from_rows
-from ledgerlight.operators import arrival, changes, checks, dashboard, metrics, reports, versions
+from ledgerlight.operators import arrival, changes, checks, dashboard, metrics, payloads, reports, versions
 from ledgerlight.operators import attribution as attr
 from ledgerlight.plans.inputs import Inputs
 from ledgerlight.sinks import messages
 from ledgerlight.sinks import tables as sink_tables
 from ledgerlight.sources.topics import ACCOUNTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records
 
-# Rules become one column expression each, so their number is bounded.
-
 DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTION_FIELDS, "status"]
 DECODED_ACCT_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *ACCOUNT_FIELDS, "status"]
 
@@ -94,6 +92,12 @@ def enrich_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attr.enrich_left_join(inp.transactions, inp.accounts)
 
 
+def point_in_time_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction with its account as known when it occurred, without hindsight."""
+    inp = Inputs(spark, tables_dir)
+    return attr.point_in_time_attribution(inp.transaction_rows, inp.account_rows_decoded)
+
+
 def conform_to_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribution rows in the database table's column order and types."""
     return attr.conform_to_sink(attributed(spark, tables_dir))
@@ -228,9 +232,9 @@ def _computed_once(df: DataFrame) -> DataFrame:
 
 
 def load_base_tables(spark: SparkSession, tables_dir: str, destination: str | None = None,
-                     with_transactions: bool = True) -> dict[str, str]:
+                     with_transactions: bool = True, with_report: bool = True) -> dict[str, str]:
     """Load the topics into the stored tables, accounts first, with rejects beside them;
-    a full load also writes the integrity report (``integrity_report``) beside them.
+    ``with_report`` also writes the integrity report (``integrity_report``) beside them.
     Transactions reference the accounts table as stored.
 
     Every table is replaced as a whole, so a rerun over the same input leaves the same
@@ -251,19 +255,20 @@ def load_base_tables(spark: SparkSession, tables_dir: str, destination: str | No
         )
         paths["transactions"] = sink_tables.write_table(transactions, folder, "transactions")
         paths["transaction_rejects"] = sink_tables.write_table(txn_rejects, folder, "transaction_rejects")
+    if with_report:
         paths["integrity_summary"] = sink_tables.write_table(integrity_report(spark, tables_dir), folder, "integrity_summary")
     return paths
 
 
 def load_accounts_table(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """The accounts table as loaded from the topic: latest valid record per account."""
-    paths = load_base_tables(spark, tables_dir, destination, with_transactions=False)
+    paths = load_base_tables(spark, tables_dir, destination, with_transactions=False, with_report=False)
     return spark.read.parquet(paths["accounts"])
 
 
 def load_transactions_table(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """The transactions table as loaded from the topic, after the accounts table."""
-    paths = load_base_tables(spark, tables_dir, destination)
+    paths = load_base_tables(spark, tables_dir, destination, with_report=False)
     return spark.read.parquet(paths["transactions"])
 
 
@@ -320,6 +325,14 @@ def partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.partition_profile(log, distinct_records(inp.txn_log).unionByName(distinct_records(inp.account_log)))
 
 
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that the messages of each topic carry, declared or not."""
+    inp = Inputs(spark, tables_dir)
+    return payloads.field_profile(inp.transactions, TRANSACTIONS_TOPIC, TRANSACTION_FIELDS).unionByName(
+        payloads.field_profile(inp.accounts, ACCOUNTS_TOPIC, ACCOUNT_FIELDS)
+    )
+
+
 # --- scoring ----------------------------------------------------------------------
 
 def _latest_txns(inp: Inputs) -> DataFrame:
@@ -375,16 +388,14 @@ def risk_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity, amounts and risk per account."""
     inp = Inputs(spark, tables_dir)
-    return reports.account_risk_summary(
-        attr.attribution(inp.transaction_rows, inp.account_rows_decoded), versions.latest_accounts(inp.account_rows_decoded)
-    )
+    return reports.account_risk_summary(_latest_txns(inp), versions.latest_accounts(inp.account_rows_decoded, ["account_name"]))
 
 
 def top_accounts_by_volume(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k busiest accounts by number of transactions."""
     inp = Inputs(spark, tables_dir)
     return reports.top_accounts_by_volume(
-        attr.attribution(inp.transaction_rows, inp.account_rows_decoded), versions.latest_accounts(inp.account_rows_decoded), k
+        _latest_txns(inp), versions.latest_accounts(inp.account_rows_decoded, ["account_name"]), k
     )
 
 
@@ -432,7 +443,7 @@ def name_normalised_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts whose names are not in normal form, and how many result rows carry them."""
     inp = Inputs(spark, tables_dir)
     return reports.name_normalised_matching(
-        versions.latest_accounts(inp.account_rows_decoded), attr.attribution(inp.transaction_rows, inp.account_rows_decoded)
+        versions.latest_accounts(inp.account_rows_decoded, ["account_name"]), _latest_txns(inp)
     )
 
 

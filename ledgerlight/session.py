@@ -25,6 +25,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(ADAPTIVE_BROADCAST_BYTES),
+    # A payload that repeats a field name still counts as an object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Streaming state lives in RocksDB on local disk, with only changes written at each

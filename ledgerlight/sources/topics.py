@@ -8,6 +8,9 @@ connector on the class path, straight from the broker.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,20 +69,30 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
-    """A topic read from the broker from the earliest offset, in the log shape.
+@dataclass(frozen=True)
+class BrokerTopic:
+    """A topic to be read from the broker, with further options of the Kafka connector."""
+
+    bootstrap_servers: str
+    topic: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def reader_options(self) -> dict[str, str]:
+        """Reading starts at the earliest offset; a restarted job goes on from its checkpoint."""
+        return {
+            "startingOffsets": "earliest",
+            **self.options,
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.topic,
+        }
+
+
+def stream_broker(spark: SparkSession, source: BrokerTopic) -> DataFrame:
+    """A topic streamed from the broker, in the log shape.
 
     Needs the Spark Kafka connector on the class path.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load().select(
+    return spark.readStream.format("kafka").options(**source.reader_options()).load().select(
         F.col("topic"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
