@@ -6,52 +6,73 @@ floor(i / w) and must have it placed before slot ceil((i + 1) / w). Always placi
 block with the earliest deadline meets every deadline, because the shares add up to one;
 so at any slot every source has received its target volume to within less than one block.
 
-Shares are rounded to whole slots of a cycle, after which the schedule repeats. Only one
-cycle is computed, from one row per source; documents look their slots up.
+Shares are exact fractions and the schedule runs through all blocks, so no rounding adds up
+on long inputs. It is computed as a stream, in memory for one block per source; documents
+look their slots up.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from fractions import Fraction
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.corpus import stored, table
 
-CYCLE_SLOTS = 10_000
 BLOCK_CHARS = 65_536
+# A smaller share would put its blocks at slots that no longer fit a long.
+LEAST_SHARE = 1e-9
+SCHEDULE = pa.schema([
+    ("source", pa.string()), ("block", pa.int64()), ("slot", pa.int64()),
+    ("release", pa.int64()), ("deadline", pa.int64()), ("on_target", pa.bool_()),
+])
 
 
-def slot_counts(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Whole slots per source in proportion to its weight, at least one each."""
-    total = sum(weights.values())
-    spare = slots - len(weights)
-    exact = {name: spare * weight / total for name, weight in weights.items()}
-    counts = {name: 1 + int(share) for name, share in exact.items()}
-    by_remainder = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], name))
-    for name in by_remainder[: slots - sum(counts.values())]:
-        counts[name] += 1
-    return counts
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int, int, int, bool]]:
+    """(source, block, slot, release, deadline, on_target) for each block, earliest deadline first.
 
-
-def one_cycle(counts: Mapping[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """(source, block, slot, release, deadline) for each slot, earliest deadline first."""
-    slots = sum(counts.values())
-    waiting = [(0, name, 0) for name in sorted(counts)]  # release, source, block
-    heapq.heapify(waiting)
+    ``blocks`` has the number of blocks per source. The slots of a source that has run out stay
+    empty. Sources with no weight, or next to none, follow in equal parts after all others.
+    """
+    least = LEAST_SHARE * sum(weights.values())
+    exact = {name: Fraction(weights[name]) for name in sorted(blocks) if weights[name] > least}
+    last = [name for name in blocks if name not in exact]
+    whole = math.lcm(*(share.denominator for share in exact.values()))
+    shares = {name: int(share * whole) for name, share in exact.items()}
+    total = sum(shares.values())
+    waiting = [(0, name, 0) for name in shares]  # release, source, block
     ready: list[tuple[int, str, int, int]] = []
-    placed = []
-    for slot in range(slots):
+    slot, on_target = 0, True
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             release, name, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * slots // counts[name]), name, block, release))
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[name]), name, block, release))
         deadline, name, block, release = heapq.heappop(ready)
-        placed.append((name, block, slot, release, deadline))
-        if block + 1 < counts[name]:
-            heapq.heappush(waiting, ((block + 1) * slots // counts[name], name, block + 1))
-    return placed
+        yield name, block, slot, release, deadline, on_target
+        if block + 1 < blocks[name]:
+            heapq.heappush(waiting, ((block + 1) * total // shares[name], name, block + 1))
+        else:
+            on_target = False
+        slot += 1
+    if last:
+        for name, block, later, release, deadline, even in schedule(dict.fromkeys(last, 1), {name: blocks[name] for name in last}):
+            yield name, block, slot + later, slot + release, slot + deadline, even and not exact
+
+
+def _scheduler(weights: Mapping[str, float], blocks: Mapping[str, int]):
+    def rows(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batched(schedule(weights, blocks), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), SCHEDULE)], schema=SCHEDULE)
+
+    return rows
 
 
 def _source_blocks(documents: DataFrame, block_chars: int) -> DataFrame:
@@ -105,26 +126,17 @@ def mix_sources(
     blocks = stored(_source_blocks(documents, block_chars), "source-blocks")
     sizes = blocks.groupBy("source").agg(F.sum("chars").alias("chars"), F.max("block").alias("last")).collect()
     target = {row.source: (weights or {}).get(row.source, max(1, row.chars) ** damping) for row in sizes}
-    counts = slot_counts(target, max(CYCLE_SLOTS, 10 * len(target))) if target else {}
-    cycle, slots = one_cycle(counts), sum(counts.values())
-    slot_of = {(name, block): slot for name, block, slot, _, _ in cycle}
-    ends = [row.last // counts[row.source] * slots + slot_of[row.source, row.last % counts[row.source]] for row in sizes]
     spark = documents.sparkSession
-    # One row per source, and one per slot of a cycle.
-    shares = spark.createDataFrame(list(counts.items()), "source string, _count long")
-    schedule = spark.createDataFrame(cycle, "source string, _place long, _slot long, _release long, _deadline long")
-    start = F.floor(F.col("block") / F.col("_count")) * slots
-    return (
-        blocks.join(F.broadcast(shares), "source")
-        .withColumn("_place", F.col("block") % F.col("_count"))
-        .join(F.broadcast(schedule), ["source", "_place"])
-        .select(
-            "doc_id", "source", "chars", "block", "source_position",
-            (start + F.col("_slot")).alias("slot"),
-            (start + F.col("_release")).alias("release"),
-            (start + F.col("_deadline")).alias("deadline"),
-            (start + F.col("_slot") <= min(ends, default=0)).alias("on_target"),
-        )
+    # One row per block, made by one task that streams them.
+    slots = stored(
+        spark.range(0, 1, 1, 1).mapInArrow(
+            _scheduler(target, {row.source: row.last + 1 for row in sizes}),
+            "source string, block long, slot long, release long, deadline long, on_target boolean",
+        ),
+        "source-schedule",
+    )
+    return blocks.join(slots, ["source", "block"]).select(
+        "doc_id", "source", "chars", "block", "source_position", "slot", "release", "deadline", "on_target"
     )
 
 

@@ -141,13 +141,26 @@ def test_chat_round_trip(spark):
     assert row.turns_sha256 == sha("".join(f"{role or ''}\n{text or ''}\n" for role, text in turns))
 
 
-def test_mix_stays_within_one_block():
-    counts = source_mix.slot_counts({"a": 5, "b": 3.3, "c": 0.01, "d": 1}, 500)
-    placed = dict.fromkeys(counts, 0)
-    for name, _, slot, release, deadline in source_mix.one_cycle(counts):
-        placed[name] += 1
-        assert release <= slot < deadline
-        assert all(abs(placed[n] - (slot + 1) * counts[n] / 500) < 1 for n in counts)
+def test_mix_stays_within_one_block_of_the_requested_weights():
+    many = {"main": 0.3} | {f"s{n}": 0.7 / 19 for n in range(19)}
+    for weights in ({"a": 5, "b": 3.3, "c": 0.01, "d": 1}, many, {"a": 1, "rare": 1e-5}):
+        placed, total = dict.fromkeys(weights, 0), sum(weights.values())
+        for n, (name, _, slot, release, deadline, on_target) in enumerate(source_mix.schedule(weights, dict.fromkeys(weights, 60_000))):
+            if not on_target or n == 50_000:
+                break
+            placed[name] += 1
+            assert n == slot and release <= slot < deadline
+            assert all(abs(placed[s] - (slot + 1) * weights[s] / total) < 1 + 1e-6 for s in weights)
+        assert n == 50_000
+
+
+def test_mix_places_every_block_once():
+    blocks = {"a": 50, "b": 3, "none": 4, "c": 1}
+    rows = list(source_mix.schedule({"a": 1, "b": 2.5, "none": 0, "c": 1e-3}, blocks))
+    assert sorted(r[:2] for r in rows) == [(name, n) for name in sorted(blocks) for n in range(blocks[name])]
+    slots = [r[2] for r in rows]
+    assert slots == sorted(set(slots)) and [r[0] for r in rows[-4:]] == ["none"] * 4
+    assert not list(source_mix.schedule({}, {}))
 
 
 def test_mix_keeps_all_documents(documents):
