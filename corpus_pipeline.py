@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm import exact_dedup, near_dedup, packing, source_mix, toxicity
-from ledgerlight.llm.corpus import stored, table
+from ledgerlight.llm.corpus import stored, stored_place, table
 from ledgerlight.llm.tokens import tokenizer_file
 
 
@@ -44,8 +44,12 @@ def mix_to_weights(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def pack(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences of 2048 tokens."""
-    return packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    """The pieces of all documents, in stored order, in training sequences of 2048 tokens.
+
+    A scan reads large files first, so the order of the mix is restored before packing.
+    """
+    ordered = documents.withColumn("_row", stored_place()).repartitionByRange("_row").sortWithinPartitions("_row")
+    return packing.pack_documents(ordered, tokenizer_file("byte_bpe_50k.json"), end_id=1)
 
 
 STAGES = [

@@ -30,5 +30,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_place() -> Column:
+    """The place of a row in a table of Parquet files written by Spark, as one number.
+
+    It is the number of the file, then that of the row in the file: no two rows share it, and it
+    follows the order in which the rows were written. Only a scan of such files has it.
+    """
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-([0-9]+)-", 1).cast("long")
+    part = F.regexp_extract(name, r"-c([0-9]+)\.", 1).cast("long")
+    return task * F.lit(1 << 43) + part * F.lit(1 << 32) + F.col("_metadata.row_index")
+
+
 def hex_sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
