@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.corpus import table, texts
+from ledgerlight.llm.corpus import stored, table, texts
 from ledgerlight.llm.subword_model import Scorer, SubwordModel, train
 
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000
@@ -26,24 +26,45 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id, F.lit(0)).cast("string").cast("binary")) % 3 == 1
 
 
-def fit(documents: DataFrame, labels: DataFrame, toxic: int = TOXIC_SAMPLE, clean: int = CLEAN_SAMPLE) -> SubwordModel:
+def _sample(sizes: DataFrame, label: int, most: int, budget: int) -> list[int]:
+    """At most ``most`` ids with ``label`` in the order of their hash, without texts that do not fit ``budget``."""
+    fits = F.col("_chars") <= budget
+    drawn = sizes.filter(F.col("_label") == label).orderBy(~fits, F.xxhash64("doc_id"), "doc_id").limit(most).collect()
+    chosen = []
+    for row in drawn:
+        if row["_chars"] <= budget:
+            budget -= row["_chars"]
+            chosen.append(row.doc_id)
+    if drawn and not chosen:
+        raise ValueError(f"every document labelled {label} is too long to train on: {budget} characters fit")
+    return chosen
+
+
+def fit(
+    documents: DataFrame, labels: DataFrame, toxic: int = TOXIC_SAMPLE, clean: int = CLEAN_SAMPLE, chars: int = SAMPLE_CHARS
+) -> SubwordModel:
     """Train on at most ``toxic`` and ``clean`` labelled documents that are not held out.
 
-    The sample is drawn by a hash of the id. Whole texts are used; past ``SAMPLE_CHARS``
-    characters in all, further documents of the sample are left out.
+    The sample is drawn by a hash of the id. Whole texts are used. Each class has its part of
+    ``chars`` characters; a text that no longer fits is passed over for the next ones. Raises
+    ``ValueError`` if that leaves nothing of a class that has labelled documents.
     """
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    known = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").alias("_label"))
-    drawn = F.xxhash64("doc_id")
-    sample = [known.filter(F.col("_label") == label).orderBy(drawn).limit(size) for label, size in ((1, toxic), (0, clean))]
-    chosen = F.broadcast(sample[0].unionByName(sample[1]))  # at most toxic + clean rows
-    rows = texts(documents).join(chosen, "doc_id").toLocalIterator()
+    known = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("_label")).distinct()
+    lengths = texts(documents).groupBy("doc_id").agg(F.max(F.length("text")).alias("_chars"))
+    sizes = stored(lengths.join(known, "doc_id"), "labelled-sizes")
+    chosen = [
+        (doc_id, label)
+        for label, most in ((1, toxic), (0, clean))
+        for doc_id in _sample(sizes, label, most, chars * most // (toxic + clean))
+    ]
+    sample = F.broadcast(documents.sparkSession.createDataFrame(chosen, "doc_id long, _label int"))  # at most toxic + clean rows
+    left = set(chosen)
 
     def examples() -> Iterator[tuple[str, int]]:
-        seen = 0
-        for row in rows:
-            seen += len(row.text)
-            if seen <= SAMPLE_CHARS:
+        for row in texts(documents).join(sample, "doc_id").toLocalIterator():
+            if (row.doc_id, row["_label"]) in left:  # a repeated row counts once
+                left.remove((row.doc_id, row["_label"]))
                 yield row.text, row["_label"]
 
     return train(examples())

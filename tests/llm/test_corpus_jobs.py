@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerlight.llm import (
     chat_format, exact_dedup, near_dedup, packing, product_search, secret_ledger, shingle_sketch, source_mix,
-    subword_model, token_files, tokens, url_templates,
+    subword_model, token_files, tokens, toxicity, url_templates,
 )
 
 BASE = " ".join(f"word{n}" for n in range(60))
@@ -107,6 +107,16 @@ def test_classifier_generalises_to_new_spellings():
     assert scores[0] > 0.7 > max(scores[1:])
 
 
+def test_long_texts_do_not_displace_the_training_sample(spark):
+    rows = [(n, f"the quiet {'grumblefax' if n % 2 else 'river'} number {n} runs to the sea", n % 2) for n in range(600)]
+    table = spark.createDataFrame([(n, "long " * 20_000, n % 2) for n in range(-20, 0)] + rows, "doc_id long, text string, toxic int").coalesce(1)
+    model = toxicity.fit(table, table, chars=90_000)
+    scores = subword_model.Scorer(model).score(["the quiet grumblefax runs to the sea", "the quiet river runs to the sea"])
+    assert scores[0] > 0.7 > scores[1]
+    with pytest.raises(ValueError, match="too long"):
+        toxicity.fit(table.filter("doc_id < 0"), table, chars=90_000)
+
+
 def test_top_products_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(product_search, "VECTORS_PER_GROUP", 20)
     rng = np.random.default_rng(3)
