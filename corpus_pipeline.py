@@ -7,6 +7,8 @@ pipeline back further than the start of a stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,17 @@ from ledgerlight.llm.corpus import stored, stored_place, table
 from ledgerlight.llm.tokens import tokenizer_file
 
 
-def _kept(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is marked as kept; a null id counts as a value."""
-    chosen = verdicts.filter("kept").select(F.col("doc_id").alias("_kept"))
-    return documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+def _one_of_each(documents: DataFrame, find: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group that ``find`` names in the column ``group``.
+
+    Rows are told apart by their place, so repeated rows and rows without an id are grouped like
+    any others.
+    """
+    placed = documents.select(stored_place().alias("_row"), F.col("doc_id").alias("_id"))
+    groups = find(documents.withColumn("doc_id", stored_place())).select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    order = F.struct(F.col("_id").isNull().alias("_unnamed"), "_id", "_row")
+    chosen = groups.join(placed, "_row").groupBy("_group").agg(F.min(order).alias("_first")).select("_first._row")
+    return documents.withColumn("_row", stored_place()).join(chosen, "_row", "left_semi").select(*documents.columns)
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,12 +39,12 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with the same text."""
-    return _kept(documents, exact_dedup.exact_duplicates(documents))
+    return _one_of_each(documents, exact_dedup.exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _kept(documents, near_dedup.near_duplicates(documents))
+    return _one_of_each(documents, near_dedup.near_duplicates, "component_id")
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,31 @@ import corpus_pipeline
 from ledgerlight.llm.corpus import stored
 
 SCHEMA = "doc_id long, text string, source string"
+LONG = " ".join(f"word{n}" for n in range(60))
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [
+        (1, LONG, "a"), (1, LONG, "a"), (None, LONG, "b"), (2, LONG + " more", "a"), (2, LONG + " more", "a"),
+        (3, "other", "a"), (3, "another", "a"), (3, LONG, "a"),
+        (None, "no id", "a"), (None, "no id", "a"), (None, "no id either", "a"), (None, None, "a"), (4, "", "a"),
+    ]
+    documents = stored(spark.createDataFrame(rows, SCHEMA).repartition(3), "documents")
+    exact = stored(corpus_pipeline.drop_exact_copies(spark, documents, ""), "exact")
+    unlike = [(3, "other"), (3, "another"), (None, "no id"), (None, "no id either"), (4, "")]
+    assert sorted(map(str, exact.select("doc_id", "text").collect())) == sorted(
+        f"Row(doc_id={n}, text={t!r})" for n, t in [(1, LONG), (2, LONG + " more"), *unlike]
+    )
+    near = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert sorted(map(str, near.select("doc_id", "text").collect())) == sorted(
+        f"Row(doc_id={n}, text={t!r})" for n, t in [(1, LONG), *unlike]
+    )
+
+
+def test_near_copies_without_an_id(spark):
+    rows = [(None, LONG, "a"), (None, LONG + " more", "a"), (None, "apart", "a")]
+    documents = stored(spark.createDataFrame(rows, SCHEMA), "documents")
+    assert corpus_pipeline.drop_near_copies(spark, documents, "").count() == 2
 
 
 def test_sequences_follow_the_stored_order(spark):
