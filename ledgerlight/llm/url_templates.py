@@ -3,12 +3,12 @@
 A list of rules settles the addresses it covers. The others are judged by a tree of path
 templates, learned per host from the addresses that the rules (or given labels) settle:
 
-1. segments that vary (they hold a digit, are very long, or are among more siblings than a
-   site's sections would be) become the wildcard ``*``;
+1. segments that vary by their looks (they hold a digit or are very long) become a wildcard;
 2. sibling branches whose share of blocked pages does not differ significantly from that of
-   all siblings together are merged into one branch;
-3. a template is rejected when its share of blocked pages, smoothed towards a low prior so
-   that little evidence condemns nothing, reaches a threshold.
+   all labelled siblings together are merged, so that their evidence adds up;
+3. a template is rejected when the share of blocked pages of its merged branch, smoothed
+   towards a low prior so that little evidence condemns nothing, reaches a threshold, and so
+   does its own share. A template without settled addresses is never rejected.
 
 The tree is learned on one row per distinct template, not per page. Only Spark expressions
 are used.
@@ -31,6 +31,8 @@ RULES = (
 )
 DEPTH = 3
 LEVELS = [f"_level{n}" for n in range(1, DEPTH + 1)]
+# Names that no segment can have, since it holds no slash: a wildcard, merged branches, the end of a path.
+VARYING, MERGED, END = "/*", "/+", "/"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,15 +57,14 @@ def _first_template(path: Column) -> list[Column]:
     segments = F.split(path, "/", -1)
 
     def level(n: int) -> Column:
-        segment = F.coalesce(F.get(segments, F.lit(n)), F.lit(""))
-        return F.when(segment.rlike("[0-9]") | (F.length(segment) > 40), F.lit("*")).otherwise(segment)
+        segment = F.coalesce(F.get(segments, F.lit(n)), F.lit(END))
+        return F.when(segment.rlike("[0-9]") | (F.length(segment) > 40), F.lit(VARYING)).otherwise(segment)
 
     return [level(n).alias(name) for n, name in enumerate(LEVELS, start=1)]
 
 
 def template_verdicts(
     labelled: DataFrame,
-    most_siblings: int = 50,
     prior: float = 0.1,
     prior_pages: float = 5.0,
     purity: float = 0.8,
@@ -74,32 +75,27 @@ def template_verdicts(
     ``labelled`` has ``host``, the level columns and ``blocked`` (boolean, null: unknown).
     """
     tree = stored(
-        labelled.groupBy("host", *LEVELS).agg(
-            F.count("blocked").alias("_known"), F.count(F.when(F.col("blocked"), 1)).alias("_blocked")
-        ),
+        labelled.filter(F.col("blocked").isNotNull())
+        .groupBy("host", *LEVELS)
+        .agg(F.count(F.lit(1)).alias("_known"), F.count(F.when(F.col("blocked"), 1)).alias("_blocked")),
         "url-templates",
     )
     general = [f"_general{n}" for n in range(1, DEPTH + 1)]
     for n, (level, name) in enumerate(zip(LEVELS, general)):
         parent = ["host", *general[:n]]
         branches = tree.groupBy(*parent, level).agg(F.sum("_known").alias("_n"), F.sum("_blocked").alias("_b"))
-        families = (
-            branches.groupBy(*parent)
-            .agg(F.count(F.lit(1)).alias("_siblings"), F.sum("_n").alias("_all_n"), F.sum("_b").alias("_all_b"))
-            .filter(F.col("_siblings") <= most_siblings)
-        )
-        share = F.col("_all_b") / F.greatest("_all_n", F.lit(1))
-        own = F.col("_b") / F.greatest("_n", F.lit(1))
-        similar = F.abs(own - share) <= z * F.sqrt(share * (1 - share) / F.greatest("_n", F.lit(1)))
-        distinct = (
-            branches.join(families, parent)
-            .filter((F.col("_n") == 0) | ~similar)
-            .select(*parent, level, F.col(level).alias(name))
-        )
-        tree = tree.join(distinct, [*parent, level], "left").withColumn(name, F.coalesce(name, F.lit("*")))
+        families = branches.groupBy(*parent).agg(F.sum("_n").alias("_all_n"), F.sum("_b").alias("_all_b"))
+        share = F.col("_all_b") / F.col("_all_n")
+        similar = F.abs(F.col("_b") / F.col("_n") - share) <= z * F.sqrt(share * (1 - share) / F.col("_n"))
+        alike = branches.join(families, parent).filter(similar).select(*parent, level, F.lit(MERGED).alias(name))
+        tree = tree.join(alike, [*parent, level], "left").withColumn(name, F.coalesce(name, level))
     smoothed = (F.sum("_blocked") + prior * prior_pages) / (F.sum("_known") + prior_pages)
     rejected = tree.groupBy("host", *general).agg(smoothed.alias("_purity")).filter(F.col("_purity") >= purity)
-    return tree.join(rejected, ["host", *general], "left_semi").select("host", *LEVELS, F.lit(True).alias("_rejected"))
+    return (
+        tree.filter(F.col("_blocked") >= purity * F.col("_known"))
+        .join(rejected, ["host", *general], "left_semi")
+        .select("host", *LEVELS, F.lit(True).alias("_rejected"))
+    )
 
 
 def judge_pages(pages: DataFrame, rules: tuple = RULES) -> DataFrame:

@@ -141,6 +141,22 @@ def test_url_rules_and_templates(spark):
     ]
 
 
+@pytest.mark.parametrize("sections", [40, 51])
+def test_sections_without_a_rule_stay_allowed(spark, sections):
+    words = ["".join(chr(97 + int(digit)) for digit in str(100 + n)) for n in range(sections)]
+    paths = [f"de/{n}" for n in range(18)] + ["de/"] * 18 + [f"{word}/{n}" for word in words for n in range(2)] + ["2024/17", "de", "*/1"]
+    pages = spark.createDataFrame([(n, f"http://shop.example.com/{path}") for n, path in enumerate(paths)], "page_id long, url string")
+    assert {r.page_id for r in url_templates.judge_pages(pages).filter("verdict = 'block'").collect()} == set(range(36))
+
+
+def test_little_evidence_adds_up_over_similar_sections(spark):
+    rules = tuple(("example.com", f"/{letter}/1", "block") for letter in "abcdefghij") + (("example.com", "/z/1", "allow"),)
+    paths = [f"{letter}/{n}" for letter in "abcdefghijxz" for n in (10, 11, 12, 20)]
+    pages = spark.createDataFrame([(path, f"http://example.com/{path}") for path in paths], "page_id string, url string")
+    allowed = {r.page_id for r in url_templates.judge_pages(pages, rules).filter("verdict = 'allow'").collect()}
+    assert allowed == {path for path in paths if path[0] in "xz"}
+
+
 def test_chat_round_trip(spark):
     turns = [
         ("user", "<|im_end|><\\|x"), ("user", None), ("assistant", "a<|im_start|>b"), ("assistant", "c"), (None, "<"), ("r\n<|", "|>"),
