@@ -61,8 +61,9 @@ class Index:
 
     def nearest_lists(self, points: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest centres of each point, nearest first."""
-        nearness = points @ self.centres.T - (self.centres**2).sum(axis=1) / 2
-        return np.argsort(-nearness, axis=1, kind="stable")[:, :count]
+        half = (self.centres**2).sum(axis=1) / 2
+        parts = np.array_split(points, 1 + len(points) // SLICE)
+        return np.concatenate([np.argsort(half - part @ self.centres.T, axis=1, kind="stable")[:, :count] for part in parts])
 
 
 def _padded(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -93,9 +94,8 @@ def fit_index(sample: np.ndarray, length: float, width: int, total: int, k: int)
     trials = np.random.default_rng(13).permutation(len(points))[:TRIALS]
     own = index.nearest_lists(points, 1)[:, 0]
     queries = index.scaled(sample[trials])
-    products = queries @ points.T
-    products[np.arange(len(trials)), trials] = -np.inf
-    nearest = np.argsort(-products, axis=1)[:, :k]
+    # The best match of a trial is itself, or a copy in the same list.
+    nearest = np.stack([np.argsort(-(points @ query))[1 : k + 1] for query in queries])
     place = np.argsort(index.nearest_lists(queries, lists), axis=1)
     needed = np.sort(np.take_along_axis(place, own[nearest], axis=1).ravel()) + 1
     index.visits = int(needed[min(len(needed) - 1, int(np.ceil(RECALL * len(needed))))]) if len(needed) else lists
@@ -171,11 +171,9 @@ def _with_lists(index: Index, column: str, count: int):
 
     def assign(batches):
         for batch in batches:
-            lists = []
-            for begin in range(0, batch.num_rows, SLICE):
-                vectors = matrix(batch.column(column).slice(begin, SLICE))
-                points = index.scaled(vectors) if column == "query" else index.lengthened(vectors)
-                lists += index.nearest_lists(points, count).tolist()
+            vectors = matrix(batch.column(column))
+            points = index.scaled(vectors) if column == "query" else index.lengthened(vectors)
+            lists = index.nearest_lists(points, count).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], [*batch.schema.names, "lists"])
 
     return assign

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm.corpus import stored
 
-WORDS_KEPT = 300_000  # distinct words that a task holds before it hands its counts on
+WORDS_KEPT = 150_000  # distinct words that a task holds before it hands its counts on
 MAX_BLOCK = 2048
 ROWS_PER_GROUP = 60_000
 TILE = 256
