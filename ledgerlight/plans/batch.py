@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlight import session
 from ledgerlight.functions.decode import ACCOUNT_FIELDS, TRANSACTION_FIELDS
 from ledgerlight.functions.scoring import rules_from_rows
-from ledgerlight.operators import arrival, changes, checks, dashboard, metrics, payloads, reports, versions
+from ledgerlight.operators import arrival, behaviour, changes, checks, dashboard, metrics, payloads, reports, versions
 from ledgerlight.operators import attribution as attr
 from ledgerlight.plans.inputs import Inputs
 from ledgerlight.sinks import messages
@@ -344,6 +344,15 @@ def score_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_breakdown(_latest_txns(Inputs(spark, tables_dir)))
 
 
+def account_behaviour_features(
+    spark: SparkSession, tables_dir: str, short_seconds: float = 3600, long_seconds: float = 86400
+) -> DataFrame:
+    """Each transaction against its account's own past: bursts, sums, usual amount, idle time."""
+    latest = _latest_txns(Inputs(spark, tables_dir))
+    used = latest.select("transaction_id", "account_id", "datetime_occured", "amount", "currency")
+    return behaviour.behaviour_features(_computed_once(used), short_seconds, long_seconds)
+
+
 def score_with_cap(spark: SparkSession, tables_dir: str, cap: int = 100) -> DataFrame:
     """Uncapped and capped score under a configurable cap."""
     return reports.score_with_cap(_latest_txns(Inputs(spark, tables_dir)), cap)

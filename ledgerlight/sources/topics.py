@@ -87,15 +87,26 @@ class BrokerTopic:
         }
 
 
-def stream_broker(spark: SparkSession, source: BrokerTopic) -> DataFrame:
-    """A topic streamed from the broker, in the log shape.
-
-    Needs the Spark Kafka connector on the class path.
-    """
-    return spark.readStream.format("kafka").options(**source.reader_options()).load().select(
+def _in_log_shape(records: DataFrame) -> DataFrame:
+    return records.select(
         F.col("topic"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("ingest_time"),
         F.col("value"),
     )
+
+
+def stream_broker(spark: SparkSession, source: BrokerTopic) -> DataFrame:
+    """A topic streamed from the broker, in the log shape.
+
+    Needs the Spark Kafka connector on the class path.
+    """
+    return _in_log_shape(spark.readStream.format("kafka").options(**source.reader_options()).load())
+
+
+def read_topic(spark: SparkSession, source: str | BrokerTopic) -> DataFrame:
+    """Everything a topic holds now, from the broker or from the path of captured files."""
+    if isinstance(source, BrokerTopic):
+        return _in_log_shape(spark.read.format("kafka").options(**source.reader_options()).load())
+    return spread_small(read_log(spark, source))
