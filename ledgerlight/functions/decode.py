@@ -38,6 +38,12 @@ MONEY = T.DecimalType(15, 2)
 # Event times on the wire: a space separator and an optional fraction of a second.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
+# A number as JSON writes it, grouping commas already removed.
+NUMBER_PATTERN = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
+
+# Digits that a double cannot all hold; shorter numbers come back from one exactly as written.
+LONG_NUMBER_PATTERN = "[0-9.]{16}"
+
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -63,10 +69,22 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def to_money(text: Column) -> Column:
+def to_money(text: Column, exact: Column) -> Column:
     """A JSON number, or a string holding one with optional grouping commas, as
-    DECIMAL(15,2) rounded half-up; NULL when not numeric or too large."""
-    return F.regexp_replace(text, ",", "").try_cast(MONEY)
+    DECIMAL(15,2) rounded half-up; NULL when not numeric or too large.
+
+    The parser reads numbers into text fields through a double. ``exact`` is the same number
+    with all its digits where that could matter, else NULL."""
+    plain = F.regexp_replace(text, ",", "")
+    short = F.when(~plain.rlike("^-?" + LONG_NUMBER_PATTERN), plain.try_cast(MONEY))
+    return F.when(plain.rlike(NUMBER_PATTERN), F.coalesce(exact, short))
+
+
+def _exact_number(value: Column, name: str) -> Column:
+    """A money field read as a decimal from the payloads that hold very long numbers, NULL for all others."""
+    text = payload_text(value)
+    schema = T.StructType([T.StructField(name, MONEY)])
+    return F.when(value.cast("string").rlike(LONG_NUMBER_PATTERN), F.from_json(text, schema, JSON_OPTIONS)[name])
 
 
 def to_event_time(text: Column) -> Column:
@@ -107,7 +125,7 @@ def decode_transaction_columns(records: DataFrame) -> DataFrame:
     j = "_payload"
     amount_text = F.col(f"{j}.amount")
     time_text = F.col(f"{j}.datetime_occured")
-    amount = to_money(amount_text)
+    amount = to_money(amount_text, _exact_number(F.col("value"), "amount"))
     occurred = to_event_time(time_text)
     bad = (amount_text.isNotNull() & amount.isNull()) | (time_text.isNotNull() & occurred.isNull())
     missing = F.col(f"{j}.transaction_id").isNull() | time_text.isNull()
@@ -142,7 +160,7 @@ def decode_account_columns(records: DataFrame) -> DataFrame:
     parsed = _only_object(payload_text(F.col("value")), ACCOUNT_FIELDS)
     j = "_payload"
     balance_text = F.col(f"{j}.balance")
-    balance = to_money(balance_text)
+    balance = to_money(balance_text, _exact_number(F.col("value"), "balance"))
     bad = balance_text.isNotNull() & balance.isNull()
     missing = F.col(f"{j}.account_id").isNull()
     fields = [

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.decode import decode_transaction_columns
+from ledgerlight.functions.decode import decode_account_columns, decode_transaction_columns
 from ledgerlight.operators.arrival import late_records
 from ledgerlight.operators.checks import UUID_PATTERN
 from ledgerlight.operators.joins import BUCKET, salted_sides
@@ -13,10 +13,47 @@ from ledgerlight.functions.scoring import Rule, with_risk_score
 GOOD = '{"transaction_id":"t","amount":1,"datetime_occured":"2026-03-01 00:00:00"}'
 
 
-def statuses(spark, payloads):
+def log_of(spark, payloads):
     rows = [("bank_transactions", 0, n, datetime(2026, 3, 1), p.encode()) for n, p in enumerate(payloads)]
-    log = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, ingest_time timestamp, value binary")
-    return [r.status for r in decode_transaction_columns(log).orderBy("msg_offset").collect()]
+    return spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, ingest_time timestamp, value binary")
+
+
+def statuses(spark, payloads):
+    return [r.status for r in decode_transaction_columns(log_of(spark, payloads)).orderBy("msg_offset").collect()]
+
+
+AMOUNTS = {
+    "1.00499999999999999999999": "1.00",
+    '"1.00499999999999999999999"': "1.00",
+    "1.005": "1.01",
+    "1.00500000000000000000001": "1.01",
+    "-2.675": "-2.68",
+    "9999999999999.99": "9999999999999.99",
+    "9999999999999.995": None,
+    "9999999999999.99499999999999999999": "9999999999999.99",
+    "1234567890123456789": None,
+    "100499999999999999999999e-23": "1.00",
+    "1e3": "1000.00",
+    '"1,234,567.895"': "1234567.90",
+    '"5."': None,
+    '".5"': None,
+    '"+3"': None,
+    '"007"': None,
+    '"\u0663"': None,  # an Arabic digit
+    '"1e400"': None,
+    '"5\\n6"': None,
+    '""': None,
+}
+
+
+def test_amounts_keep_all_their_digits(spark):
+    payloads = [GOOD.replace('"amount":1', f'"amount":{text}') for text in AMOUNTS]
+    rows = decode_transaction_columns(log_of(spark, payloads)).orderBy("msg_offset").collect()
+    assert {text: row.amount and str(row.amount) for text, row in zip(AMOUNTS, rows)} == AMOUNTS
+    assert [row.status for row in rows] == ["ok" if amount else "bad_field" for amount in AMOUNTS.values()]
+    accounts = log_of(spark, [f'{{"account_id":"a","balance":{text}}}' for text in AMOUNTS])
+    balances = decode_account_columns(accounts).orderBy("msg_offset").collect()
+    assert [row.balance for row in balances] == [row.amount for row in rows]
 
 
 def test_only_a_single_object_is_accepted(spark):
