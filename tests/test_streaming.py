@@ -11,9 +11,8 @@ from ledgerlight.operators.attribution import attribution
 from ledgerlight.operators.versions import decoded_accounts, decoded_transactions
 from ledgerlight.plans import batch, streams
 from ledgerlight.sinks import jdbc, store
-from ledgerlight.streaming import agreement, alerts
+from ledgerlight.streaming import agreement, alerts, hourly
 from ledgerlight.streaming.attribution import AttributionJob, compact_result, current_result, read_compacted
-from ledgerlight.streaming.hourly import hourly_report
 from ledgerlight.streaming.lookup import LookupJob
 
 
@@ -100,18 +99,30 @@ def test_lookup_stream_never_repairs(spark, limit):
     assert got == {"t1": "Stored", "t2": None, "t3": None, "t4": None, "t5": None, "t6": "Stored", "t7": None}
 
 
-def test_hourly_stream_matches_batch(spark, small):
+def test_hours_and_alerts_match_batch_after_restarts_and_a_replay(spark, small):
     log = spark.read.parquet(f"{small}/txn_feed.parquet")
     accounts = spark.read.parquet(f"{small}/account_feed.parquet")
-    job = agreement.run_in_chunks(spark, log, accounts, agreement.default_cuts(log, 3), name="hourly")
-    got = hourly_report(job.result(spark))
+    folder = tempfile.mkdtemp(prefix="kept-")
+
+    def follow(changes, batch_id):
+        hourly.apply_changes(changes, f"{folder}/hours", batch_id)
+        alerts.apply_changes(changes, f"{folder}/alerts", batch_id)
+
+    agreement.run_in_chunks(spark, log, accounts, agreement.default_cuts(log, 3), fail_in=1, follow=follow, name="kept")
     rows = batch.attribution_batch(spark, small)
     want = rows.groupBy(F.date_trunc("hour", "datetime_occured").alias("window_start")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count(F.when(F.col("risk_score") >= 50, 1)).alias("high_risk"),
         F.max("risk_score").alias("max_score"),
     )
-    assert sorted(got.collect()) == sorted(want.collect())
+    hours, high = sorted(want.collect()), sorted(map(str, rows.filter("risk_score >= 50").select(*alerts.ALERT_COLUMNS).collect()))
+    for _ in range(2):
+        assert sorted(hourly.hourly_report(spark, f"{folder}/hours").collect()) == hours
+        assert sorted(map(str, alerts.stored_alerts(spark, f"{folder}/alerts").collect())) == high
+        hourly.compact_counts(spark, f"{folder}/hours")
+        alerts.compact_alerts(spark, f"{folder}/alerts")
+    assert sorted(streams.hourly_risk_stream(spark, small).collect()) == hours
+    assert sorted(map(str, streams.high_risk_alerts(spark, small).collect())) == high
 
 
 def test_stream_agrees_with_batch_on_real_tables(spark, small):
@@ -163,22 +174,33 @@ def test_jdbc_base_tables_load_is_idempotent(spark, small):
     assert spark.read.jdbc(url, "ACCOUNTS", properties={}).count() == accounts.count()
 
 
-def test_alert_goes_when_its_transaction_no_longer_qualifies(spark):
-    # Made-up transactions: the first one is resent with a lower risk.
+def test_a_resend_changes_only_its_own_hours_and_alerts(spark):
+    # Made-up transactions: t1 is resent an hour later with a lower risk, then t2 unchanged.
     steps = [
-        [txn("t1", "a1", "Withdrawal", 5000.0, "Pending"), txn("t2", "a1", "Withdrawal", 5000.0, "Failed")],
-        [txn("t1", "a1", "Deposit", 5000.0, "Completed")],
+        [txn("t1", "a1", "Withdrawal", 5000.0, "Pending"), txn("t2", "a1", "Withdrawal", 5000.0, "Failed"), txn("t3", "a1")],
+        [txn("t1", "a1", "Deposit", 5000.0, "Completed", "2024-01-01 11:00:00")],
+        [txn("t2", "a1", "Withdrawal", 5000.0, "Failed")],
     ]
+    hours = [{10: (3, 2, 75)}, {10: (2, 1, 75), 11: (1, 0, 30)}, {10: (2, 1, 75), 11: (1, 0, 30)}]
     folder = tempfile.mkdtemp(prefix="alerts-")
-    job = _job(folder)
-    for n, (records, expected) in enumerate(zip(steps, [{"t1": 50, "t2": 75}, {"t2": 75}])):
-        place = {"start": BASE + timedelta(minutes=n), "first_offset": 10 * n}
-        for topic, rows, part in (("bank_transactions", records, "txn"), ("accounts", [acct("a1", "First")], "accounts")):
-            log = log_frame(spark, log_rows(topic, [payload(r) for r in rows], **place))
-            log.write.mode("append").parquet(f"{folder}/landing/{part}")
+    changed = []
+
+    def follow(changes, batch_id):
+        changed.append({r.transaction_id for r in changes.collect()})
+        hourly.apply_changes(changes, f"{folder}/hours", batch_id)
+        alerts.apply_changes(changes, f"{folder}/alerts", batch_id)
+
+    job = _job(folder, follow=follow)
+    for n, (records, expected) in enumerate(zip(steps, [{"t1": 50, "t2": 75}, {"t2": 75}, {"t2": 75}])):
+        log = log_frame(spark, log_rows("bank_transactions", [payload(r) for r in records], BASE + timedelta(minutes=n), first_offset=10 * n))
+        log.write.mode("append").parquet(f"{folder}/landing/txn")
+        if n == 0:
+            log_frame(spark, log_rows("accounts", [payload(acct("a1", "First"))])).write.parquet(f"{folder}/landing/accounts")
         job.run_until_drained(spark)
-        alerts.refresh_alerts(job.result(spark), f"{folder}/alerts")
         assert {r.transaction_id: r.risk_score for r in alerts.stored_alerts(spark, f"{folder}/alerts").collect()} == expected
+        report = hourly.hourly_report(spark, f"{folder}/hours").collect()
+        assert {r.window_start.hour: tuple(r)[1:] for r in report} == hours[n]
+    assert changed == [{"t1", "t2", "t3"}, {"t1"}, set()]
 
 
 def test_cut_separates_records_of_one_instant(spark):
