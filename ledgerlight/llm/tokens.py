@@ -14,21 +14,21 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
-import numpy as np
-
-MAX_WORDS = 250_000
+MAX_WORDS = 350_000
 
 _WORD_END = "0-9A-Za-zÀ-ÖØ-öø-įı-ɏ"
-_UNUSUAL = re.compile(rf" (?=\s)| \Z|[^{_WORD_END}][.,]|\x00")
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+_LOOSE_MARK = re.compile(rf"[.,](?<![{_WORD_END}].)")
 _PLAIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _CUTS = re.compile(rf"(?= \S)|(?<=[{_WORD_END}])(?=[.,])")
 
 
 def words_of(text: str) -> list[str]:
     """Pieces that join to ``text`` and can be encoded one by one."""
-    if _UNUSUAL.search(text):
+    if "\x00" in text or _LOOSE_SPACE.search(text) or _LOOSE_MARK.search(text):
         return _CUTS.split(text)
     return text.replace(" ", "\x00 ").replace(".", "\x00.").replace(",", "\x00,").split("\x00")
 
@@ -57,35 +57,40 @@ class TextEncoder:
 
         self._whole = Tokenizer.from_str(tokenizer_json)
         self._whole.encode_special_tokens = True
-        self._merges = Tokenizer(self._whole.model)
+        self._merge = self._whole.model.tokenize
         self._folds = self._whole.encode(" A", add_special_tokens=False).ids == self._whole.encode("a", add_special_tokens=False).ids
         self._alphabet = _byte_alphabet()
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._max_words = max_words
 
-    def _learn(self, words: list[str]) -> None:
-        plain, other = [], []
+    def _learn(self, words: Iterable[str]) -> None:
+        other = []
         for word in words:
-            (plain if _PLAIN.fullmatch(word) else other).append(word)
-        forms = [word.lstrip(" ").lower() for word in plain] if self._folds else plain
-        spelled = [form.encode().decode("latin-1").translate(self._alphabet) for form in forms]
-        for tokenizer, group, inputs in ((self._merges, plain, spelled), (self._whole, other, other)):
-            for word, found in zip(group, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            if _PLAIN.fullmatch(word):
+                form = word.lstrip(" ").lower() if self._folds else word
+                spelled = form if form.isascii() and form[0] != " " else form.encode().decode("latin-1").translate(self._alphabet)
+                self._known[word] = array("I", [token.id for token in self._merge(spelled)]).tobytes()
+            else:
+                other.append(word)
+        for word, found in zip(other, self._whole.encode_batch_fast(other, add_special_tokens=False)):
+            self._known[word] = array("I", found.ids).tobytes()
 
     def encode(self, batch: Iterable[str]) -> Iterable[bytes]:
         for text in batch:
             words = words_of(text)
-            missing = set(words).difference(self._known)
-            if missing:
+            ids = list(map(self._known.get, words))
+            if None in ids:
+                gaps = [place for place, found in enumerate(ids) if found is None]
+                missing = {words[place] for place in gaps}
                 if len(self._known) + len(missing) > self._max_words:
                     self._older, self._known = self._known, {}
-                    missing = set(words)
                 again = {word: self._older[word] for word in missing if word in self._older}
                 self._known.update(again)
-                self._learn(list(missing.difference(again)))
-            yield b"".join(map(self._known.__getitem__, words))
+                self._learn(missing.difference(again))
+                for place in gaps:
+                    ids[place] = self._known[words[place]]
+            yield b"".join(ids)
 
 
 _ENCODERS: dict[int, TextEncoder] = {}
