@@ -157,6 +157,22 @@ def test_little_evidence_adds_up_over_similar_sections(spark):
     assert allowed == {path for path in paths if path[0] in "xz"}
 
 
+def test_labelled_pages_reject_their_section_at_any_depth(spark):
+    deep = "/".join("abcde") + "/" + "long" * 30
+    labels = [(f"http://shop.org/{deep}/spam/{n}", True) for n in range(30)] + [(f"http://shop.org/{deep}/news/{n}", False) for n in range(30)]
+    labels += [(f"http://shop.org/{deep}/seen/{n}", None) for n in range(30)] + [(None, False)]
+    pages = {f"{deep}/spam/77": "block", f"{deep}/spam": "block", f"{deep}/news/5": "allow", f"{deep}/seen/5": "allow", "": "allow", deep: "allow"}
+    rows = [(path, f"http://{host}/{path}", "clash") for path in pages for host in ("shop.org", "SHOP.org", "other.org")]
+    table = spark.createDataFrame([*rows, (None, None, None)], "page_id string, url string, template string")
+    given = spark.createDataFrame(labels, "url string, blocked boolean")
+    found = url_templates.judge_pages(table, labels=given).collect()
+    assert len(found) == len(rows) + 1
+    assert all(r.verdict == (pages[r.page_id] if r.host == "shop.org" else "allow") for r in found if r.page_id is not None)
+    assert {r.verdict for r in url_templates.judge_pages(table).collect()} == {"allow"}
+    assert url_templates.judge_pages(table.limit(0), labels=given).count() == 0
+    assert url_templates.judge_pages(table.limit(0)).count() == 0
+
+
 def test_chat_round_trip(spark):
     turns = [
         ("user", "<|im_end|><\\|x"), ("user", None), ("assistant", "a<|im_start|>b"), ("assistant", "c"), (None, "<"), ("r\n<|", "|>"),
