@@ -213,12 +213,13 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int) -> DataFram
     queries = stored(queries.mapInArrow(_with_lists(index, "query", index.visits), "twin string, query array<double>, lists array<int>"), "queries")
 
     first = queries.select("twin", "query", F.lit(float("-inf")).alias("floor"), F.col("lists")[0].alias("list"))
-    nearest = stored(meet(first, listed, "list", _scan_list(index, k + 1), FOUND), "nearest-lists")
+    # There are at most SAMPLE / SAMPLE_PER_LIST lists.
+    nearest = stored(meet(first, listed, "list", _scan_list(index, k + 1), FOUND, few_groups=True), "nearest-lists")
     floors = nearest.groupBy("twin").agg(F.count(F.lit(1)).alias("_n"), F.min("score").alias("floor"))
     floor = F.when(F.col("_n") > k, F.col("floor")).otherwise(float("-inf")).alias("floor")
     others = F.explode(F.slice("lists", F.lit(2), F.size("lists"))).alias("list")
     later = queries.join(floors, "twin", "left").select("twin", "query", floor, others)
-    found = nearest.unionByName(meet(later, listed, "list", _scan_list(index, k + 1), FOUND))
+    found = nearest.unionByName(meet(later, listed, "list", _scan_list(index, k + 1), FOUND, few_groups=True))
 
     order = [F.desc("score"), F.col("vec_id")]
     found = found.withColumn("_rank", F.row_number().over(Window.partitionBy("twin").orderBy(*order))).filter(F.col("_rank") <= k + 1)

@@ -42,17 +42,20 @@ def first_copies(rows: DataFrame, copies: int) -> DataFrame:
     return rows.withColumn("copy", F.row_number().over(order)).filter(F.col("copy") <= copies)
 
 
-def meet(left: DataFrame, right: DataFrame, group: str, function: Callable, schema: str) -> DataFrame:
+def meet(left: DataFrame, right: DataFrame, group: str, function: Callable, schema: str, few_groups: bool = False) -> DataFrame:
     """``function(left, right)`` over Arrow tables, so that all rows that share ``group`` meet once.
 
     A task takes about ``LEFT_ROWS`` of one side and ``RIGHT_ROWS`` of the other. Larger groups are
     cut into parts by a hash of ``twin`` and of ``vec_id``; every two parts have a task of their own.
+    With ``few_groups``, whose number the caller must have bounded, their sizes are broadcast, so that
+    no task ever holds a whole group.
     """
 
     def cut(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
     parts = cut(left, LEFT_ROWS, "_lefts").join(cut(right, RIGHT_ROWS, "_rights"), group)
+    parts = F.broadcast(parts) if few_groups else parts
 
     def placed(rows: DataFrame, own: str, by: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64(by), F.col(own)).cast("int").alias(own)
