@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.corpus import stored, table
+from ledgerlight.llm.vectors import one_per_id
 
 QUERIES_PER_BLOCK = 2048
 VECTORS_PER_GROUP = 20_000
@@ -132,9 +133,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and the integer array ``vector``; shorter vectors count as
     padded with zeros. Returns ``query_id, rank, vec_id, score``, ties to the smaller
-    ``vec_id``, fewer rows if there are fewer vectors, none for an empty table. Groups are
-    cut from the order by length, so equal vectors spread over groups like any others.
+    ``vec_id``, fewer rows if there are fewer vectors, none for an empty table. Repeated rows
+    count once, and rows without ``vec_id`` take no part. Groups are cut from the order by length,
+    so equal vectors spread over groups like any others.
     """
+    vectors = one_per_id(vectors.select("vec_id", "vector"))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     groups = 1 + vectors.count() // VECTORS_PER_GROUP
     by_length = vectors.withColumn("_length", length).repartitionByRange(groups, F.desc("_length"), "vec_id")

@@ -123,7 +123,9 @@ def test_top_products_with_ties_and_odd_vectors(spark, monkeypatch):
     vectors = {n: [float(x) for x in rng.normal(size=4) * (1 + n % 3)] for n in range(60)}
     vectors |= {n: vectors[0] for n in range(60, 90)}
     odd = [(100, None), (101, [1.0, None, 0.0, 0.0]), (102, [float("nan")] * 4), (103, [float("inf")] * 4)]
-    table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<double>")
+    repeated = [*list(vectors.items())[::2], (0, vectors[0]), (None, vectors[1])]
+    table = spark.createDataFrame([*vectors.items(), *odd, *repeated], "vec_id long, embedding array<double>")
+    assert product_search.top_products(product_search.integer_vectors(table.limit(0)), F.col("vec_id") % 10 == 0, 5).count() == 0
     got = {}
     for r in product_search.top_products(product_search.integer_vectors(table), F.col("vec_id") % 10 == 0, 5).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
