@@ -93,7 +93,33 @@ def holding_rule_names(rules) -> Column:
     return F.array_compact(F.array(*[F.when(r.holds(), F.lit(r.name)) for r in rules]))
 
 
-def rules_from_rows(rows) -> list[Rule]:
-    """Rules from rows of a rule table (active rows only, in rule_id order)."""
-    ordered = sorted((r for r in rows if r["active"]), key=lambda r: r["rule_id"])
-    return [Rule(r["rule_name"], r["field"], r["op"], r["operand"], int(r["points"])) for r in ordered]
+def rules_of(rule_table: DataFrame) -> Column:
+    """The rows of a rule table as one array in ``rule_id`` order, to be added to another table as a column."""
+    rule = F.struct("rule_id", "rule_name", "field", "op", "operand", "points")
+    return rule_table.select(F.array_sort(F.collect_list(rule))).scalar()
+
+
+def holding_rules(rules: Column, fields: list[str]) -> Column:
+    """Those of ``rules_of`` a table that hold for a row with the given fields.
+
+    A rule on a field that is NULL, or not among them, does not hold.
+    """
+    values = F.create_map(*[part for name in fields for part in (F.lit(name), F.col(name).cast("string"))])
+    wide = T.DecimalType(38, 10)
+
+    def holds(rule: Column) -> Column:
+        value = values[rule["field"]]
+        unknown = F.raise_error(F.concat(F.lit("unsupported rule operator "), rule["op"])).cast("boolean")
+        test = (
+            F.when(rule["op"] == ">", value.try_cast(wide) > rule["operand"].try_cast(wide))
+            .when(rule["op"] == "=", value == rule["operand"])
+            .otherwise(unknown)
+        )
+        return F.coalesce(test, F.lit(False))
+
+    return F.filter(rules, holds)
+
+
+def points_of(rules: Column) -> Column:
+    """The sum of the points of an array of rules."""
+    return F.aggregate(rules, F.lit(0), lambda total, rule: total + rule["points"].cast("int"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlight.functions.scoring import DEFAULT_RULES, holding_rule_names, raw_score, risk_cap, risk_score
+from ledgerlight.functions.decode import TRANSACTION_FIELDS
+from ledgerlight.functions.scoring import DEFAULT_RULES, holding_rules, points_of, raw_score, risk_cap, risk_score, rules_of
 from ledgerlight.operators.joins import balanced_left_join
 
 TOTAL = T.DecimalType(25, 2)
@@ -37,11 +38,14 @@ def score_with_cap(latest_txns: DataFrame, cap: int) -> DataFrame:
     return latest_txns.select("transaction_id", raw.alias("raw_score"), risk_cap(raw, cap).alias("risk_score"))
 
 
-def score_with_rules(latest_txns: DataFrame, rules, cap: int = 100) -> DataFrame:
-    return latest_txns.select(
+def score_with_rules(latest_txns: DataFrame, rule_table: DataFrame, cap: int = 100) -> DataFrame:
+    """Scores by the rules of a table, with the names of those that hold."""
+    ruled = latest_txns.withColumn("_rules", rules_of(rule_table))
+    held = ruled.select("transaction_id", holding_rules(F.col("_rules"), TRANSACTION_FIELDS).alias("_held"))
+    return held.select(
         "transaction_id",
-        risk_cap(raw_score(rules), cap).alias("risk_score"),
-        holding_rule_names(rules).alias("rules"),
+        risk_cap(points_of(F.col("_held")), cap).alias("risk_score"),
+        F.transform("_held", lambda rule: rule["rule_name"]).alias("rules"),
     )
 
 
@@ -255,15 +259,15 @@ def late_account_repairs(ok_txns: DataFrame, ok_accts: DataFrame) -> DataFrame:
     )
 
 
-def rule_change_impact(latest_txns: DataFrame, current_rules, proposed_rules, cap: int = 100) -> DataFrame:
-    """How many transactions move between scores when the rule set changes.
+def rule_change_impact(latest_txns: DataFrame, current_score: Column, proposed_score: Column, cap: int = 100) -> DataFrame:
+    """How many transactions move between two scores, before the cap, when the rule set changes.
 
     One row per (current_score, proposed_score) pair present, with the number of
     transactions and of those crossing the high-risk line of 50 in either direction.
     """
     scored = latest_txns.select(
-        risk_cap(raw_score(current_rules), cap).alias("current_score"),
-        risk_cap(raw_score(proposed_rules), cap).alias("proposed_score"),
+        risk_cap(current_score, cap).alias("current_score"),
+        risk_cap(proposed_score, cap).alias("proposed_score"),
     )
     crosses = (F.col("current_score") >= 50) != (F.col("proposed_score") >= 50)
     return scored.groupBy("current_score", "proposed_score").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight import session
 from ledgerlight.functions.decode import ACCOUNT_FIELDS, TRANSACTION_FIELDS
-from ledgerlight.functions.scoring import rules_from_rows
+from ledgerlight.functions.scoring import holding_rules, points_of, raw_score, rules_of
 from ledgerlight.operators import arrival, behaviour, changes, checks, dashboard, metrics, payloads, reports, versions
 from ledgerlight.operators import attribution as attr
 from ledgerlight.plans.inputs import Inputs
@@ -359,14 +359,9 @@ def score_with_cap(spark: SparkSession, tables_dir: str, cap: int = 100) -> Data
 
 
 def score_with_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score with the active rules of the rule table.
-
-    The rule table is configuration (a handful of rows), read once on the driver and
-    turned into column expressions, so scoring stays one projection.
-    """
+    """Score with the active rules of the rule table."""
     inp = Inputs(spark, tables_dir)
-    rules = rules_from_rows(inp.score_rules.filter("active").collect())
-    return reports.score_with_rules(_latest_txns(inp), rules)
+    return reports.score_with_rules(_latest_txns(inp), inp.score_rules.filter("active"))
 
 
 def rule_change_impact(spark: SparkSession, tables_dir: str, proposed: list | None = None) -> DataFrame:
@@ -376,10 +371,9 @@ def rule_change_impact(spark: SparkSession, tables_dir: str, proposed: list | No
     shows what enabling the dormant rules would do.
     """
     inp = Inputs(spark, tables_dir)
-    rows = inp.score_rules.collect()
-    current = rules_from_rows(rows)
-    candidate = proposed if proposed is not None else rules_from_rows([{**r.asDict(), "active": True} for r in rows])
-    return reports.rule_change_impact(_latest_txns(inp), current, candidate)
+    latest = _latest_txns(inp).withColumns({"_active": rules_of(inp.score_rules.filter("active")), "_all": rules_of(inp.score_rules)})
+    current, every = (points_of(holding_rules(F.col(name), TRANSACTION_FIELDS)) for name in ("_active", "_all"))
+    return reports.rule_change_impact(latest, current, every if proposed is None else raw_score(proposed))
 
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

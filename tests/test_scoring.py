@@ -1,9 +1,10 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlight.functions.scoring import DEFAULT_RULES, Rule, holding_rule_names, raw_score, risk_score
+from ledgerlight.functions.scoring import DEFAULT_RULES, Rule, holding_rule_names, holding_rules, points_of, raw_score, risk_score, rules_of
 
 SCHEMA = T.StructType(
     [
@@ -58,3 +59,21 @@ def test_rules_as_data_and_names(spark):
 def test_score_is_never_null(spark, rule):
     got = _frame(spark).select(rule.points_column().alias("p")).collect()
     assert all(r.p is not None for r in got)
+
+
+def test_rules_from_a_table(spark):
+    rules = [
+        (3, "late", "transaction_status", "=", "failed", 9), (2, "large", "amount", ">", "1e1", 60), (1, "exact", "currency", "=", " USD", 50),
+        (4, "never", "colour", "=", "red", 7), (5, "odd", "currency", ">", "5", 1),
+    ]
+    table = spark.createDataFrame(rules, "rule_id long, rule_name string, field string, op string, operand string, points int")
+    fields = ["amount", "currency", "transaction_status"]
+    rows = spark.createDataFrame([("10.01", " USD", "Failed"), ("10.00", "USD", "failed"), (None, None, None), ("11", "6", "")], fields)
+    held = rows.withColumn("rules", rules_of(table)).select(holding_rules(F.col("rules"), fields).alias("held"))
+    got = held.select(F.transform("held", lambda r: r["rule_name"]).alias("names"), points_of(F.col("held")).alias("points")).collect()
+    assert [(r.names, r.points) for r in got] == [(["exact", "large"], 110), (["late"], 9), ([], 0), (["large", "odd"], 61)]
+    none = rows.withColumn("rules", rules_of(table.limit(0))).select(holding_rules(F.col("rules"), fields).alias("held"))
+    assert {len(r.held) for r in none.collect()} == {0}
+    unknown = rows.withColumn("rules", rules_of(table.withColumn("op", F.lit("<"))))
+    with pytest.raises(Exception, match="unsupported rule operator <"):
+        unknown.select(holding_rules(F.col("rules"), fields)).collect()
