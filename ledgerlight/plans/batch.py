@@ -6,18 +6,25 @@ nothing is collected.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight import session
 from ledgerlight.functions.decode import ACCOUNT_FIELDS, TRANSACTION_FIELDS
 from ledgerlight.functions.scoring import holding_rules, points_of, raw_score, rules_of
-from ledgerlight.operators import arrival, behaviour, changes, checks, dashboard, metrics, payloads, reports, versions
+from ledgerlight.operators import (
+    arrival, behaviour, changes, checks, dashboard, metrics, payloads, pseudonyms, reports, retention, splitting, versions,
+)
 from ledgerlight.operators import attribution as attr
-from ledgerlight.plans.inputs import Inputs
+from ledgerlight.plans.inputs import ACCOUNT_LOG, ACCOUNT_TABLE, TXN_LOG, Inputs
 from ledgerlight.sinks import messages
 from ledgerlight.sinks import tables as sink_tables
-from ledgerlight.sources.topics import ACCOUNTS_TOPIC, TRANSACTIONS_TOPIC, distinct_records
+from ledgerlight.sources.generate import as_message_log, generate_accounts
+from ledgerlight.sources.load_test import transactions_on
+from ledgerlight.sources.topics import ACCOUNTS_TOPIC, RECORD_KEY, TRANSACTIONS_TOPIC, distinct_records, read_log
 
 DECODED_TXN_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *TRANSACTION_FIELDS, "status"]
 DECODED_ACCT_COLUMNS = ["msg_partition", "msg_offset", "ingest_time", *ACCOUNT_FIELDS, "status"]
@@ -527,3 +534,58 @@ def monitoring_dashboard(spark: SparkSession, tables_dir: str, every: str = "1 m
         versions.ok_records(inp.transactions),
         every,
     )
+
+
+def split_amounts(spark: SparkSession, tables_dir: str, threshold: int = 1000, span_seconds: float = 86400) -> DataFrame:
+    """Accounts that split a sum over the amount rule's threshold into small transactions within a day."""
+    return splitting.split_amounts(attributed(spark, tables_dir), threshold, span_seconds)
+
+
+def transaction_retention_impact(
+    spark: SparkSession, tables_dir: str, retentions: Sequence[int] = (60, 3600, 86400, 7 * 86400)
+) -> DataFrame:
+    """What the continuous join would hold and miss if it forgot transactions after so many seconds."""
+    inp = Inputs(spark, tables_dir)
+    return retention.retention_impact(inp.transaction_rows, inp.account_rows_decoded, retentions)
+
+
+# --- copies for trials ----------------------------------------------------------
+
+def pseudonymised_logs(
+    spark: SparkSession, tables_dir: str, secret: str | None = None, destination: str | None = None
+) -> DataFrame:
+    """Copy both logs without personal data, for use outside the bank; returns the records of the copy.
+
+    The copy is a folder of tables, under the same names, that every job over the logs can read. The
+    secret is not stored; without one, a random secret is used and forgotten.
+    """
+    inp = Inputs(spark, tables_dir)
+    folder = sink_tables.new_load_folder(destination or session.run_folder(spark, "pseudonymised"))
+    key = secret or secrets.token_hex(32)
+    copies = [
+        read_log(spark, sink_tables.write_table(pseudonyms.pseudonymised(log, key), folder, f"{name}.parquet"))
+        for name, log in ((ACCOUNT_LOG, inp.accounts), (TXN_LOG, inp.transactions))
+    ]
+    return copies[0].unionByName(copies[1])
+
+
+def load_test_bank(
+    spark: SparkSession, tables_dir: str, seed: int = 0, factor: float = 2, new_accounts: int = 100,
+    per_second: float = 1, start: str = "2026-04-01 00:00:00", destination: str | None = None,
+) -> DataFrame:
+    """Fill a test bank with ``factor`` times as many transactions as there are records today.
+
+    They fall on the stored accounts and ``new_accounts`` generated ones alike. Accounts are stored before
+    transactions, as tables and then as topic messages, in one folder that every job can read.
+    Returns the stored transactions.
+    """
+    inp = Inputs(spark, tables_dir)
+    folder = sink_tables.new_load_folder(destination or session.run_folder(spark, "test-bank"))
+    everyone = inp.account_rows.select(*ACCOUNT_FIELDS).unionByName(generate_accounts(spark, new_accounts, seed))
+    accounts = spark.read.parquet(sink_tables.write_table(everyone, folder, f"{ACCOUNT_TABLE}.parquet"))
+    n = int(factor * inp.txn_log.select(*RECORD_KEY).distinct().count())
+    generated = transactions_on(accounts, n, seed, start, per_second)
+    transactions = spark.read.parquet(sink_tables.write_table(generated, folder, "transactions.parquet"))
+    sink_tables.write_table(as_message_log(accounts, ACCOUNTS_TOPIC, at=start), folder, f"{ACCOUNT_LOG}.parquet")
+    sink_tables.write_table(as_message_log(transactions.drop("seq"), TRANSACTIONS_TOPIC), folder, f"{TXN_LOG}.parquet")
+    return transactions

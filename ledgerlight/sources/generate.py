@@ -70,12 +70,17 @@ def generate_accounts(spark: SparkSession, n: int = 100, seed: int = 0) -> DataF
     )
 
 
-def _transaction_columns(seed: int, n_accounts: int, idx: Column, start: str, per_second: float) -> list[Column]:
-    account_index = _draw(seed, "account_of", idx) % n_accounts
+def account_index(seed: int, idx: Column, n_accounts: int) -> Column:
+    """The number of the account, from 0, that a generated transaction is on."""
+    return _draw(seed, "account_of", idx) % n_accounts
+
+
+def transaction_columns(seed: int, account: Column, idx: Column, start: str, per_second: float) -> list[Column]:
+    """The fields of the generated transaction with the number ``idx``, on the given account."""
     occurred = F.timestamp_seconds(F.unix_timestamp(F.lit(start).cast("timestamp")) + F.floor(idx / per_second))
     return [
         _uuid(seed, "transaction", idx).alias("transaction_id"),
-        account_id(seed, account_index).alias("account_id"),
+        account.alias("account_id"),
         _pick(TRANSACTION_TYPES, _draw(seed, "ttype", idx)).alias("transaction_type"),
         _money(1_000, 50_000_000, _draw(seed, "amount", idx)).alias("amount"),
         _pick(CURRENCIES, _draw(seed, "currency", idx)).alias("currency"),
@@ -89,7 +94,8 @@ def generate_transactions(
     start: str = "2026-01-01 00:00:00", per_second: float = 1.0,
 ) -> DataFrame:
     """``n`` transactions on uniformly chosen generated accounts, evenly spaced in time."""
-    return spark.range(n).select(*_transaction_columns(seed, n_accounts, F.col("id"), start, per_second))
+    account = account_id(seed, account_index(seed, F.col("id"), n_accounts))
+    return spark.range(n).select(*transaction_columns(seed, account, F.col("id"), start, per_second))
 
 
 def generate_transaction_stream(
@@ -98,12 +104,15 @@ def generate_transaction_stream(
 ) -> DataFrame:
     """The same transactions as an endless stream, ``per_second`` rows a second."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", str(per_second)).load()
-    return rate.select(*_transaction_columns(seed, n_accounts, F.col("value"), start, float(per_second)))
+    account = account_id(seed, account_index(seed, F.col("value"), n_accounts))
+    return rate.select(*transaction_columns(seed, account, F.col("value"), start, float(per_second)))
 
 
-def as_message_log(rows: DataFrame, topic: str, partitions: int = 2, lag_ms: int = 0) -> DataFrame:
+def as_message_log(rows: DataFrame, topic: str, partitions: int = 2, lag_ms: int = 0, at: str | None = None) -> DataFrame:
     """Rows encoded as flat JSON messages in the topic-log shape.
 
+    A transaction reaches the broker ``lag_ms`` after it occurred; other rows do at the time ``at``, or now.
+
     Messages are spread over ``partitions`` by a hash of their first column. Offsets
     rise with broker time within each partition: a global sort (range-partitioned, so
     no task holds a whole topic partition) followed by Spark's increasing id. They are
@@ -116,7 +125,7 @@ def as_message_log(rows: DataFrame, topic: str, partitions: int = 2, lag_ms: int
     if "datetime_occured" in rows.columns:
         arrival = F.col("datetime_occured") + F.expr(f"INTERVAL {int(lag_ms)} MILLISECONDS")
     else:
-        arrival = F.current_timestamp()
+        arrival = F.lit(at).cast("timestamp") if at else F.current_timestamp()
     base = rows.select(
         F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("msg_partition"),
