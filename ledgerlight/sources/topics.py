@@ -44,10 +44,16 @@ def spread_small(df: DataFrame) -> DataFrame:
     round-robin shuffle in that case only. Inputs with at least one partition per
     core, as any log at cluster scale, are left as scanned.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spread_like(df, df)
+
+
+def spread_like(records: DataFrame, scanned: DataFrame) -> DataFrame:
+    """``records``, spread over all cores if the scan of ``scanned`` has fewer partitions than that.
+
+    A stream has no partitions to count before it runs, so a scan of the same files stands for it.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores) if scanned.rdd.getNumPartitions() < cores else records
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
