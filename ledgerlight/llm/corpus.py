@@ -42,5 +42,13 @@ def stored_place() -> Column:
     return task * F.lit(1 << 43) + part * F.lit(1 << 32) + F.col("_metadata.row_index")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes to differ from all columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def hex_sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)

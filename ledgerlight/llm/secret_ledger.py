@@ -50,6 +50,10 @@ def rules_version(rules: tuple[Rule, ...]) -> str:
     return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
 
 
+def _span(start: Column, number: int, rule: Rule, end: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(number).alias("kind_no"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+
+
 def _spans(text: Column, number: int, rule: Rule) -> Column:
     """Spans of all matches of a rule in code points, the end exclusive."""
     pattern = F.lit(rule.pattern)
@@ -61,19 +65,30 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
         F.transform(matches, lambda part: F.length(part)).alias("size"),
         F.transform(kept_parts, lambda part: F.length(part)).alias("judged"),
     )
+    # Every fold copies the list that it builds. Pieces are therefore folded in runs, about as many as a run
+    # has pieces, so a text with very many matches is not copied once for each of them.
+    run = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+    runs = F.transform(F.sequence(F.lit(1), F.size(pieces), run), lambda first: F.slice(pieces, first, run))
     start = F.struct(F.lit(0).alias("position"), F.array().cast(SPANS).alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["position"] + piece["gap"]
         end = begin + F.coalesce(piece["size"], F.lit(0))
-        span = F.struct(
-            begin.alias("start"), F.lit(number).alias("kind_no"), F.lit(rule.kind).alias("kind"), end.alias("end")
-        )
         fits = F.coalesce(piece["judged"] >= rule.least, F.lit(False))
-        found = F.when(fits, F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        found = F.when(fits, F.concat(state["found"], F.array(_span(begin, number, rule, end)))).otherwise(state["found"])
         return F.struct(end.alias("position"), found.alias("found"))
 
-    found = F.aggregate(pieces, start, step)["found"]
+    def follow(state: Column, part: Column) -> Column:
+        """A run's spans count from its own beginning; here they move behind the runs before it."""
+        moved = F.transform(
+            part["found"], lambda s: _span(state["position"] + s["start"], number, rule, state["position"] + s["end"])
+        )
+        return F.struct(
+            (state["position"] + part["position"]).alias("position"), F.concat(state["found"], F.array(moved)).alias("found")
+        )
+
+    begun = F.struct(F.lit(0).alias("position"), F.array().cast(f"array<{SPANS}>").alias("found"))
+    found = F.flatten(F.aggregate(F.transform(runs, lambda part: F.aggregate(part, start, step)), begun, follow)["found"])
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.corpus import stored, table
+from ledgerlight.llm.corpus import free_name, stored, table
 
 BLOCK_CHARS = 65_536
 # A smaller share would put its blocks at slots that no longer fit a long.
@@ -140,14 +140,19 @@ def mix_sources(
     )
 
 
-def in_mixed_order(documents: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """``documents`` with all rows and columns, sorted over the cluster by their place in the mix."""
-    places = mix_sources(documents, weights).select(
-        F.col("doc_id").alias("_mixed"), F.col("slot").alias("_slot"), F.col("source_position").alias("_position")
+def in_mixed_order(documents: DataFrame, weights: Mapping[str, float] | None = None, key: str = "doc_id") -> DataFrame:
+    """``documents`` with all rows and columns, sorted over the cluster by their place in the mix.
+
+    Rows are told apart by the whole number in the column ``key``; those that share one, or have none,
+    share the first of their places.
+    """
+    place = free_name(documents, "place")
+    places = mix_sources(documents.withColumn("doc_id", F.col(key)), weights).select(
+        F.col("doc_id").alias("mixed"), F.struct("slot", "source_position").alias("at")
     )
-    first = places.groupBy("_mixed").agg(F.min(F.struct("_slot", "_position")).alias("_place"))  # repeated rows
-    placed = documents.join(first, F.col("doc_id").eqNullSafe(F.col("_mixed")), "left")
-    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(*documents.columns)
+    first = places.groupBy("mixed").agg(F.min("at").alias(place)).withColumnRenamed("mixed", f"{place}_of")
+    placed = documents.join(first, documents[key].eqNullSafe(first[f"{place}_of"]), "left")
+    return placed.repartitionByRange(place).sortWithinPartitions(place).select(*documents.columns)
 
 
 def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

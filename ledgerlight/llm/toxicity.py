@@ -74,7 +74,8 @@ def score_documents(documents: DataFrame, model: SubwordModel, text: str = "text
     """``documents`` with the column ``score`` added: the probability that the text is toxic.
 
     A null text counts as empty. An empty text gets the score of a passage without words.
-    All columns and rows are kept; repeated rows score alike.
+    All rows and other columns are kept, a column that already has the name ``score`` is replaced;
+    repeated rows score alike.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = documents.drop(score).schema.add(score, "double")

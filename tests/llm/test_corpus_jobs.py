@@ -4,6 +4,8 @@ Texts, secrets and chat turns here are made up for the test.
 """
 
 import hashlib
+import random
+import re
 import zlib
 
 import numpy as np
@@ -99,6 +101,27 @@ def test_secrets_and_the_ledger(documents):
     assert new.count() == 0 and again.filter(F.size("spans") > 0).count() == 2
 
 
+def restated_spans(text):
+    spans = []
+    for number, rule in enumerate(secret_ledger.RULES):
+        for match in re.finditer(rule.pattern, text):
+            if len(match[rule.group]) >= rule.least:
+                spans.append((match.start(), number, rule.kind, match.end()))
+    return sorted(spans)
+
+
+def test_spans_equal_a_plain_search(spark):
+    draw = random.Random(2)
+    # Made-up credentials and near misses, between texts that count several bytes a character.
+    parts = ["token=", "Api_Key: '", "abc", "123456", "AKIA", "A1B2C3D4" * 2, "0af9" * 6, "\U0001f600", "é", " ", "\n", '"', "secret", "="]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(300)]
+    texts += ["token=abcdef " * 30_000, "token=abc " * 7 + "AKIA" + "A" * 16, "", None, texts[0]]
+    rows = spark.createDataFrame([(n % 250, text, "clash") for n, text in enumerate(texts)], "doc_id long, text string, blob string")
+    found = sorted((r.doc_id, r.blob, [tuple(s) for s in r.spans]) for r in secret_ledger.find_secrets(rows)[0].collect())
+    assert found == sorted((n % 250, sha(text or ""), restated_spans(text or "")) for n, text in enumerate(texts))
+    assert secret_ledger.find_secrets(rows.limit(0))[0].count() == 0
+
+
 def test_classifier_generalises_to_new_spellings():
     clean = [f"the quiet river number {n} runs to the sea" for n in range(300)]
     bad = [f"the quiet grumblefax{n % 50} number {n} runs to the sea" for n in range(300)]
