@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm import exact_dedup, near_dedup, packing, source_mix, toxicity
-from ledgerlight.llm.corpus import stored, stored_place, table
+from ledgerlight.llm.corpus import free_name, stored, stored_place, table
 from ledgerlight.llm.tokens import tokenizer_file
 
 
@@ -23,18 +23,19 @@ def _one_of_each(documents: DataFrame, find: Callable[[DataFrame], DataFrame], g
     Rows are told apart by their place, so repeated rows and rows without an id are grouped like
     any others.
     """
-    placed = documents.select(stored_place().alias("_row"), F.col("doc_id").alias("_id"))
-    groups = find(documents.withColumn("doc_id", stored_place())).select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
-    order = F.struct(F.col("_id").isNull().alias("_unnamed"), "_id", "_row")
-    chosen = groups.join(placed, "_row").groupBy("_group").agg(F.min(order).alias("_first")).select("_first._row")
-    return documents.withColumn("_row", stored_place()).join(chosen, "_row", "left_semi").select(*documents.columns)
+    row = free_name(documents, "row")
+    placed = documents.select(stored_place().alias(row), F.col("doc_id").alias("id"))
+    groups = find(documents.withColumn("doc_id", stored_place())).select(F.col("doc_id").alias(row), F.col(group).alias("group"))
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", row)
+    chosen = groups.join(placed, row).groupBy("group").agg(F.min(order).alias("first")).select(f"first.{row}")
+    return documents.withColumn(row, stored_place()).join(chosen, row, "left_semi").select(*documents.columns)
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under the threshold."""
     model = toxicity.fit(documents, table(spark, tables_dir, "labels"))
-    scored = toxicity.score_documents(documents, model, score="_toxicity")
-    return scored.filter(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
+    score = free_name(documents, "toxicity")
+    return toxicity.score_documents(documents, model, score=score).filter(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, in the order of a mix of sources that follows the target weights."""
-    return source_mix.in_mixed_order(documents)
+    row = free_name(documents, "row")
+    return source_mix.in_mixed_order(documents.withColumn(row, stored_place()), key=row).drop(row)
 
 
 def pack(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,7 +59,8 @@ def pack(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFram
 
     A scan reads large files first, so the order of the mix is restored before packing.
     """
-    ordered = documents.withColumn("_row", stored_place()).repartitionByRange("_row").sortWithinPartitions("_row")
+    row = free_name(documents, "row")
+    ordered = documents.withColumn(row, stored_place()).repartitionByRange(row).sortWithinPartitions(row)
     return packing.pack_documents(ordered, tokenizer_file("byte_bpe_50k.json"), end_id=1)
 
 
