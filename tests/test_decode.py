@@ -3,7 +3,7 @@ from decimal import Decimal
 import brute
 from helpers import log_frame, log_rows
 
-from ledgerlight.operators.versions import decoded_accounts, decoded_transactions
+from ledgerlight.operators.versions import decoded_accounts, decoded_transactions, ok_records
 
 # Made-up payloads covering each decoding rule, including broken ones.
 TXN_PAYLOADS = [
@@ -111,3 +111,12 @@ def test_decode_matches_brute_force_on_odd_tables(spark, data_dir):
                 if field == "datetime_occured" and have is not None:
                     have = brute.utc(have)
                 assert have == value, (field, have, value)
+
+
+def test_each_field_is_converted_once(spark):
+    """A filter on the status and the fields it lets through read the same parsed payload."""
+    log = log_frame(spark, log_rows("bank_transactions", TXN_PAYLOADS))
+    for decoded in (decoded_transactions(log), decoded_accounts(log)):
+        plan = ok_records(decoded)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(ArrayType") == 1
+        assert plan.count("(0|[1-9][0-9]*)") == 1
