@@ -6,6 +6,7 @@ from ledgerlight.operators.attribution import attribution
 from ledgerlight.operators.joins import hot_keys, salted_sides
 from ledgerlight.operators.versions import decoded_accounts, decoded_transactions, latest_accounts, latest_transactions
 from ledgerlight.sources.generate import account_id, as_message_log, generate_accounts, generate_transactions
+from ledgerlight.sources.topics import read_log, spread_evenly
 
 
 def _skewed_logs(spark):
@@ -60,3 +61,27 @@ def test_skewed_attribution_is_whole(spark):
     assert len(rows) == 6000 and len({r.transaction_id for r in rows}) == 6000
     assert sum(r.account_id == hot_id for r in rows) == hot_rows
     assert all(r.account_name is not None for r in rows)
+
+
+def test_log_in_one_row_group_is_spread_over_tasks(spark, tmp_path):
+    # Made-up data: one row group, cut by the scan into more tasks than cores, of which one gets all rows.
+    accounts = as_message_log(generate_accounts(spark, 4000, seed=5), "accounts", partitions=2)
+    accounts.coalesce(1).write.parquet(f"{tmp_path}/one")
+    accounts.repartition(4).write.parquet(f"{tmp_path}/even")
+    trial = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in trial}
+    try:
+        for name, value in trial.items():
+            spark.conf.set(name, value)
+        stored = read_log(spark, f"{tmp_path}/one")
+        assert stored.rdd.getNumPartitions() > 4
+        assert stored.select(F.spark_partition_id()).distinct().count() == 1
+        spread = spread_evenly(stored)
+        shares = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(shares) >= 4 and max(shares) < 4000 / 2
+        assert sorted(spread.collect()) == sorted(stored.collect())
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    even = read_log(spark, f"{tmp_path}/even")
+    assert spread_evenly(even) is even
