@@ -25,6 +25,8 @@ def statuses(spark, payloads):
 AMOUNTS = {
     "1.00499999999999999999999": "1.00",
     '"1.00499999999999999999999"': "1.00",
+    "0.01499999999999999999999": "0.01",
+    "12345678.00499999999999999999": "12345678.00",
     "1.005": "1.01",
     "1.00500000000000000000001": "1.01",
     "-2.675": "-2.68",
