@@ -144,3 +144,11 @@ def test_integrity_report_is_stored_beside_the_loaded_tables(spark, odd, tmp_pat
     stored = spark.read.parquet(paths["integrity_summary"]).collect()
     fresh = batch.integrity_report(spark, odd["tables"]).collect()
     assert sorted(map(tuple, stored)) == sorted(map(tuple, fresh)) and len(fresh) > 0
+
+
+def test_a_load_with_its_report_decodes_each_log_once(spark, odd, monkeypatch):
+    read = []
+    report = batch._integrity_report
+    monkeypatch.setattr(batch, "_integrity_report", lambda inp: read.extend(report(inp).inputFiles()) or report(inp))
+    batch.load_base_tables(spark, odd["tables"])
+    assert read and not [path for path in read if "_feed.parquet" in path]
