@@ -2,7 +2,9 @@ from decimal import Decimal
 
 import brute
 from helpers import log_frame, log_rows
+from pyspark.sql import functions as F
 
+from ledgerlight.functions.decode import MONEY, to_event_time, to_money
 from ledgerlight.operators.versions import decoded_accounts, decoded_transactions, ok_records
 
 # Made-up payloads covering each decoding rule, including broken ones.
@@ -120,3 +122,21 @@ def test_each_field_is_converted_once(spark):
         plan = ok_records(decoded)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(ArrayType") == 1
         assert plan.count("(0|[1-9][0-9]*)") == 1
+
+
+def test_payloads_are_parsed_in_compiled_projections(spark):
+    for decoded in (decoded_transactions(log_frame(spark, [])), decoded_accounts(log_frame(spark, []))):
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert any("from_json" in line for line in plan)
+        assert not [line for line in plan if "Generate" in line and "from_json" in line]
+
+
+def test_usual_amounts_and_times_equal_the_general_way(spark):
+    texts = ["0", "-0", "-0.5", "12.3", "12.34", "12345678901.99", "123456789012.99", "007", "1.005", "1,234.50", "+1", ".5", "5.", "1\n", ""]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    got = [r.money for r in rows.select(to_money(F.col("text"), F.lit(None).cast(MONEY)).alias("money")).collect()]
+    known = ["0", "0", "-0.50", "12.30", "12.34", "12345678901.99", "123456789012.99", None, "1.01", "1234.50", None, None, None, "1", None]
+    assert got == [None if k is None else Decimal(k) for k in known]
+    times = spark.createDataFrame([("2026-03-01 10:00:00",), ("2026-03-01 10:00:00.5",), ("2026-02-30 10:00:00",), ("2026-03-01T10:00:00",)], "text string")
+    got = [r.at for r in times.select(F.unix_millis(to_event_time(F.col("text"))).alias("at")).collect()]
+    assert got == [1772359200000, 1772359200500, None, None]
