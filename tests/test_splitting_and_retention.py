@@ -127,3 +127,9 @@ def test_impact_on_whole_tables(spark, data_dir, tables):
     folder = f"{data_dir}/{tables}"
     decoded = batch.decode_transactions(spark, folder), batch.decode_accounts(spark, folder)
     assert_same_impact(*decoded, batch.transaction_retention_impact(spark, folder), [60, 3600, 86400, 7 * 86400])
+
+
+def test_impact_reads_transactions_decoded_once(spark, small):
+    plan = batch.transaction_retention_impact(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    parsed = [line for line in plan.splitlines() if "from_json" in line]
+    assert parsed and not [line for line in parsed if "transaction_status" in line]
