@@ -80,3 +80,8 @@ def test_whole_tables(spark, data_dir, tables):
     latest = batch.latest_transaction_versions(spark, f"{data_dir}/{tables}")
     rows = [tuple(r) for r in latest.select("transaction_id", "account_id", "datetime_occured", "amount", "currency").collect()]
     assert_same(batch.account_behaviour_features(spark, f"{data_dir}/{tables}"), restated(rows))
+
+
+def test_moments_are_not_joined_with_the_totals_of_earlier_slices(spark):
+    data = spark.createDataFrame([], SCHEMA)
+    assert "Join" not in behaviour_features(data)._jdf.queryExecution().analyzed().toString()
